@@ -229,7 +229,7 @@ def histogram(
     Densities divide by all non-null values times the width.
     """
     x = F.col(value).cast("double")
-    k = F.greatest(F.ceil((x - F.lit(lower)) / F.lit(width)), F.lit(1)).cast("int")
+    k = F.greatest(F.ceil((F.col("x") - F.lit(lower)) / F.lit(width)), F.lit(1)).cast("int")
     tagged = df.select(x.alias("x")).filter(F.col("x").isNotNull()).select(
         F.when((F.col("x") >= lower) & (F.col("x") <= lower + bins * width), k).alias("bin")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 import tempfile
@@ -74,9 +75,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
-    if hasattr(v, "is_integer") and not isinstance(v, (int, bool)):
-        # decimals compare by value
-        return float(v)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), digits)
     return v
 
 
