@@ -519,9 +519,7 @@ def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every subset of the candidate terms per town, with predicted R squared (R15).
 
     Scores come from sub-blocks of one Gram matrix per town. PRESS needs each
-    row's residual and leverage under every subset: the subset table (towns x
-    511 rows of p and p x p numbers, bounded by the candidate count) is
-    broadcast to the design rows, and partial PRESS sums combine map-side.
+    row's residual and leverage under every subset; see ``_press``.
     """
     d = demand_design(spark, data_dir)
     models = RG.solve_groups(
@@ -532,16 +530,7 @@ def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
         "municipal string, terms string, k int, p int, r2 double, adj_r2 double, aic double, bic double, "
         "tss double, beta array<double>, xtx_inv array<double>",
     )
-    x = F.array(*[F.col(t) for t in TERMS])
-    params = models.select("municipal", "terms", "beta", "xtx_inv")
-    e = F.col("_y") - RG.dot(x, F.col("beta"))
-    h = RG.quadratic_form(x, F.col("xtx_inv"), P_FULL)
-    press = (
-        d.join(F.broadcast(params), BY)
-        .select("municipal", "terms", F.pow(F.try_divide(e, 1 - h), 2).alias("r"))
-        .groupBy("municipal", "terms")
-        .agg(F.sum("r").alias("press"))
-    )
+    press = _press(d, models)
     out = models.drop("beta", "xtx_inv").join(press, ["municipal", "terms"], "left")
     return out.select(
         "municipal",
@@ -556,6 +545,57 @@ def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _press(design: DataFrame, models: DataFrame) -> DataFrame:
+    """Sum of squared leave-one-out residuals e/(1-h) per (town, subset).
+
+    The subset coefficients and inverses form a table of towns x 511 rows of
+    p + p*p numbers: its size is fixed by the candidate count, not by the data,
+    so it is shipped to every task as a broadcast variable. Each task scores
+    its design rows against all subsets at once with NumPy and emits one
+    partial sum per (town, subset); the partials combine in a final groupBy.
+    """
+    spark = design.sparkSession
+    params = {}
+    for r in models.select("municipal", "terms", "beta", "xtx_inv").toLocalIterator():
+        params.setdefault(r["municipal"], ([], [], []))
+        names, betas, invs = params[r["municipal"]]
+        names.append(r["terms"])
+        betas.append(r["beta"])
+        invs.append(r["xtx_inv"])
+    packed = {
+        m: (names, np.array(b), np.array(a).reshape(len(names), P_FULL, P_FULL))
+        for m, (names, b, a) in params.items()
+    }
+    shared = spark.sparkContext.broadcast(packed)
+
+    def score(batches):
+        import pandas as pd
+
+        table = shared.value
+        acc = {}
+        for pdf in batches:
+            for m, part in pdf.groupby("municipal"):
+                if m not in table:
+                    continue
+                names, B, A = table[m]
+                X = part[TERMS].to_numpy(dtype=float)
+                y = part["_y"].to_numpy(dtype=float)
+                E = y[:, None] - X @ B.T
+                H = np.einsum("ij,sjk,ik->is", X, A, X)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    R = np.square(E / (1.0 - H))
+                sums = R.sum(axis=0)
+                prev = acc.get(m)
+                acc[m] = sums if prev is None else prev + sums
+        rows = [(m, n, float(v)) for m, sums in acc.items() for n, v in zip(table[m][0], sums)]
+        yield pd.DataFrame(rows, columns=["municipal", "terms", "press"])
+
+    partial = design.select("municipal", "_y", *TERMS).mapInPandas(
+        score, "municipal string, terms string, press double"
+    )
+    return partial.groupBy("municipal", "terms").agg(F.sum("press").alias("press"))
+
+
 def _bic(G, n, chosen: list[int]) -> tuple[float, int]:
     cols = [0]
     for i in chosen:
