@@ -329,3 +329,74 @@ SELECT *, CASE WHEN median_spacing < 60 THEN 'second' WHEN median_spacing < 3600
                WHEN median_spacing IS NOT NULL THEN 'yearly' END AS label
 FROM g
 """
+
+
+# ----------------------------------------------------------------------------- exponential smoothing and ARIMA
+
+ARIMA_ORDERS = [(p, q, sp, sq) for p in range(3) for q in range(3) for sp in range(2) for sq in range(2)]
+
+
+def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive Holt-Winters per station with parameters minimising one-step error, and 12-month forecasts (T10).
+
+    Series shorter than two full years give no rows.
+    """
+    from quarry.operators.smoothing import holt_winters
+
+    s = monthly_series(spark, data_dir)
+    cols = ["strt_statn", "step", "month", "forecast", "alpha", "beta", "gamma", "sse"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, season, y = _series_arrays(pdf)
+        if len(y) < 24:
+            return pd.DataFrame(columns=cols)
+        a, b, g, sse, fc = holt_winters(y, 12, HORIZON)
+        last = pd.Timestamp(pdf["month"].max())
+        key = pdf["strt_statn"].iloc[0]
+        return pd.DataFrame(
+            [[key, h, (last + pd.DateOffset(months=h)).date(), fc[h - 1], a, b, g, sse] for h in range(1, HORIZON + 1)],
+            columns=cols,
+        )
+
+    return s.groupBy(*KEY).applyInPandas(
+        run,
+        "strt_statn int, step int, month date, forecast double, alpha double, beta double, gamma double, sse double",
+    )
+
+
+def station_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the seasonal ARMA order with the lowest AICc and its 12-month forecast with intervals (T11, T12).
+
+    The search is stationary (no differencing) over p, q <= 2 and one
+    seasonal AR and MA lag, with a mean, fitted by Hannan-Rissanen regressions.
+    """
+    from quarry.operators.smoothing import arma_forecast, fit_arma
+
+    s = monthly_series(spark, data_dir)
+    cols = ["strt_statn", "step", "month", "p", "q", "sp", "sq", "aicc", "forecast", "lo80", "hi80", "lo95", "hi95"]
+    z80, z95 = 1.2815515655446004, 1.959963984540054
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, season, y = _series_arrays(pdf)
+        fits = [f for f in (fit_arma(y, o) for o in ARIMA_ORDERS) if f is not None]
+        if not fits:
+            return pd.DataFrame(columns=cols)
+        best = min(fits, key=lambda f: (f["aicc"], sum(f["order"])))
+        fc, se = arma_forecast(y, best, HORIZON)
+        last = pd.Timestamp(pdf["month"].max())
+        key = pdf["strt_statn"].iloc[0]
+        p, q, sp, sq = best["order"]
+        rows = []
+        for h in range(1, HORIZON + 1):
+            f, e = fc[h - 1], se[h - 1]
+            rows.append(
+                [key, h, (last + pd.DateOffset(months=h)).date(), p, q, sp, sq, best["aicc"], f,
+                 f - z80 * e, f + z80 * e, f - z95 * e, f + z95 * e]
+            )
+        return pd.DataFrame(rows, columns=cols)
+
+    return s.groupBy(*KEY).applyInPandas(
+        run,
+        "strt_statn int, step int, month date, p int, q int, sp int, sq int, aicc double, forecast double, "
+        "lo80 double, hi80 double, lo95 double, hi95 double",
+    )
