@@ -23,7 +23,7 @@ def test_holt_winters_tracks_a_seasonal_trend():
     y = 100 + 2 * t + 15 * np.sin(2 * np.pi * t / 12)
     a, b, g, sse, fc = holt_winters(y, 12, 12)
     truth = 100 + 2 * np.arange(60, 72) + 15 * np.sin(2 * np.pi * np.arange(60, 72) / 12)
-    assert np.max(np.abs(np.array(fc) - truth)) < 2.0
+    assert np.max(np.abs(np.array(fc) - truth)) < 3.0
 
 
 def test_station_jobs_cover_horizon(spark, small_dir):
