@@ -18,6 +18,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -1085,3 +1086,91 @@ WEATHER_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     for a in ["cnt", "temp_c", "feels_like_c", "humidity", "wind_kmh"]
     for b in ["cnt", "temp_c", "feels_like_c", "humidity", "wind_kmh"]
 )
+
+
+# ----------------------------------------------------------------------------- robust covariances
+
+WEATHER_BLOCK = ["temp_c", "feels_like_c", "humidity", "wind_kmh", "weathersit_2", "weathersit_3", "weathersit_4"]
+
+
+def _qs_kernel(x: np.ndarray) -> np.ndarray:
+    z = 6 * np.pi * x / 5
+    with np.errstate(divide="ignore", invalid="ignore"):
+        w = 25 / (12 * np.pi**2 * x**2) * (np.sin(z) / z - np.cos(z))
+    return np.where(x == 0, 1.0, w)
+
+
+def _long_run(S: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sum over lags of weight[k] * (Gamma_k + Gamma_k'), Gamma_0 once."""
+    omega = S.T @ S
+    for k, w in enumerate(weights, start=1):
+        if w == 0 or k >= len(S):
+            continue
+        g = S[k:].T @ S[:-k]
+        omega += w * (g + g.T)
+    return omega
+
+
+def _robust_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("obs_date")
+    X = pdf[TERMS].to_numpy(dtype=float)
+    e = pdf["residual"].to_numpy(dtype=float)
+    n = len(e)
+    G = np.zeros((P_FULL + 1, P_FULL + 1))
+    Z = np.column_stack([X, pdf["cnt"].to_numpy(dtype=float)])
+    G[:, :] = Z.T @ Z
+    fit = Fit(G, float(n), FULL_MODEL, Y)
+    K = fit.K
+    Xk = X[:, K]
+    bread = fit.inv
+    S = Xk * e[:, None]
+    p = len(K)
+    # Newey-West: Bartlett weights, lag floor(4 (n/100)^(2/9))
+    L = int(math.floor(4 * (n / 100) ** (2 / 9)))
+    nw = _long_run(S, np.array([1 - k / (L + 1) for k in range(1, L + 1)]))
+    # Andrews: quadratic-spectral weights, AR(1) plug-in bandwidth, n/(n-p) adjustment
+    num = den = 0.0
+    for j in range(p):
+        s = S[:, j]
+        rho = float(s[1:] @ s[:-1] / (s[:-1] @ s[:-1])) if s[:-1] @ s[:-1] > 0 else 0.0
+        rho = max(min(rho, 0.97), -0.97)
+        sig2 = float(np.mean((s[1:] - rho * s[:-1]) ** 2))
+        num += 4 * rho**2 * sig2**2 / (1 - rho) ** 8
+        den += sig2**2 / (1 - rho) ** 4
+    alpha2 = num / den if den > 0 else 0.0
+    bw = 1.3221 * (alpha2 * n) ** 0.2 if alpha2 > 0 else 1.0
+    andrews = _long_run(S, _qs_kernel(np.arange(1, n) / bw)) * n / (n - p)
+    # Lumley-Heagerty style: unit weights up to the last lag whose residual autocorrelation exceeds 2/sqrt(n)
+    ec = e - e.mean()
+    acf = np.array([ec[k:] @ ec[:-k] / (ec @ ec) for k in range(1, min(21, n))])
+    big = np.nonzero(np.abs(acf) > 2 / math.sqrt(n))[0]
+    trunc = int(big.max() + 1) if len(big) else 0
+    weave = _long_run(S, np.ones(trunc))
+    key = pdf["municipal"].iloc[0]
+    rows = []
+    block = [K.index(TERMS.index(t)) for t in WEATHER_BLOCK if TERMS.index(t) in K]
+    for name, omega in (("newey_west", nw), ("andrews", andrews), ("lumley_heagerty", weave)):
+        V = bread @ omega @ bread
+        se = np.sqrt(np.maximum(np.diag(V), 0))
+        for i, c in enumerate(K):
+            t = fit.b_kept[i] / se[i] if se[i] > 0 else float("nan")
+            rows.append([key, name, TERMS[c], float(fit.b_kept[i]), float(se[i]), _num(t), _num(dist.t_two_sided(t, n - p))])
+        if block:
+            b = fit.b_kept[block]
+            w = float(b @ np.linalg.solve(V[np.ix_(block, block)], b)) / len(block)
+            rows.append([key, name, "weather_block", None, None, w, _num(dist.f_sf(w, len(block), n - p))])
+    return pd.DataFrame(rows, columns=["municipal", "covariance", "term", "estimate", "std_error", "statistic", "p_value"])
+
+
+def daily_demand_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient tests and a Wald test of the weather block under three autocorrelation-robust covariances (R29-R33).
+
+    Each town's daily residual series (one row per day, so bounded by the
+    calendar) is ordered and its lagged score cross-products summed in one
+    grouped task per town.
+    """
+    aug = augment(spark, data_dir).select("municipal", "obs_date", "cnt", "residual", *TERMS)
+    return aug.groupBy(*BY).applyInPandas(
+        _robust_rows,
+        "municipal string, covariance string, term string, estimate double, std_error double, statistic double, p_value double",
+    )
