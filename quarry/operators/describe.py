@@ -39,9 +39,9 @@ def value_counts(
 
     A value occupies sorted positions ``lo .. hi`` (inclusive) of its group.
     Positions come from a two-level running count, so no task ever sorts a
-    whole group: approximate splits cut each group's distinct values into
-    about ``buckets`` ranges, bucket totals give each range its offset, and a
-    running count inside each (group, range) finishes the positions exactly.
+    whole large group: approximate splits cut a large group's distinct values
+    into about ``buckets`` ranges, range totals give each range its offset, and
+    a running count inside each (group, range) finishes the positions exactly.
     """
     v = F.col(value) if isinstance(value, str) else value
     by = list(by)
@@ -54,15 +54,30 @@ def value_counts(
     return value_counts_of(vc, by, buckets)
 
 
-def value_counts_of(vc: DataFrame, by: Sequence[str], buckets: int = 256) -> DataFrame:
-    """Positions for a table of distinct ``value`` rows with counts ``cnt`` per group."""
+def value_counts_of(
+    vc: DataFrame, by: Sequence[str], buckets: int = 256, split_above: int = 50_000
+) -> DataFrame:
+    """Positions for a table of distinct ``value`` rows with counts ``cnt`` per group.
+
+    Groups with more than ``split_above`` distinct values are cut into about
+    ``buckets`` value ranges by approximate splits, so their running count runs
+    in many window partitions; smaller groups are one range each.
+    """
     by = list(by)
+    sizes = vc.groupBy(*by).agg(F.count(F.lit(1)).alias("_nd"))
+    big = vc.join(sizes.filter(F.col("_nd") > split_above), by, "left_semi") if by else vc.join(
+        sizes.filter(F.col("_nd") > split_above), how="left_semi"
+    )
     probs = [i / buckets for i in range(1, buckets)]
-    splits = vc.groupBy(*by).agg(F.percentile_approx("value", probs, 4 * buckets).alias("_splits"))
-    tagged = _join_groups(vc, splits, by).withColumn(
+    splits = big.groupBy(*by).agg(F.percentile_approx("value", probs, 4 * buckets).alias("_splits"))
+    if by:
+        tagged = vc.join(splits, by, "left")
+    else:
+        tagged = attach_scalars(vc, splits.select(F.first("_splits").alias("_splits")))
+    tagged = tagged.withColumn(
         "_b",
-        F.aggregate(
-            "_splits", F.lit(0), lambda acc, s: acc + (s < F.col("value")).cast("int")
+        F.coalesce(
+            F.aggregate("_splits", F.lit(0), lambda acc, s: acc + (s < F.col("value")).cast("int")), F.lit(0)
         ),
     ).drop("_splits")
     totals = tagged.groupBy(*by, "_b").agg(F.sum("cnt").alias("_bcnt"))
