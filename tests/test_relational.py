@@ -1,0 +1,64 @@
+"""Generic column, join, set and summary operators on small made-up tables (nulls and repeats included)."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.operators import relational as R
+from quarry.operators import ordering as O
+from quarry.functions import columns as C
+
+
+@pytest.fixture(scope="module")
+def df(spark):
+    rows = [(1, "a", 3.0, "x"), (2, "b", None, "y"), (3, "a", 5.0, None), (3, "a", 5.0, None), (4, None, 1.0, "x")]
+    return spark.createDataFrame(rows, "id int, g string, v double, t string")
+
+
+def test_columns(df):
+    assert R.select_columns(df, positions=[2], span=("v", "t")).columns == ["g", "v", "t"]
+    assert R.drop_columns(df, names=["g"]).columns == ["id", "v", "t"]
+    assert R.select_matching(df, regex="^[gv]$", first=["t"]).columns == ["t", "g", "v"]
+    assert R.rename_columns(df, {"g": "Group"}, lower=True).columns == ["id", "group", "v", "t"]
+    assert R.normalize_name("MSSubClass") == "ms_sub_class" and R.normalize_name("YearBuilt2") == "year_built_2"
+
+
+def test_filters_and_fills(df):
+    assert R.drop_where(df, F.col("v") > 2).count() == 2  # the NULL condition keeps its row
+    assert R.filter_extreme(df, "v", "max").count() == 2
+    assert R.fill_missing(df, {"v": 0.0}).filter("v IS NULL").count() == 0
+    assert R.cast_columns(df, from_type="string", to_type="int").filter("g IS NOT NULL").count() == 0
+    cat = R.as_category(df, "g", levels=["a"]).select("g", "g_code").distinct().collect()
+    assert sorted((r.g, r.g_code) for r in cat if r.g) == [("a", 1)]
+    assert R.slice_rows(df, ["id", "g"], start=2, stop=3).count() == 2
+
+
+def test_reshape_and_sets(spark, df):
+    long = R.stack_columns(df.select("id", "v", F.col("id").cast("double").alias("w")), ["id"], ["v", "w"])
+    assert long.count() == 10
+    assert R.union_distinct(df, df).count() == 4
+    assert R.union_all(df, df).count() == 10
+    grid = R.expand_grid(spark, {"depth": [3, 5], "rounds": [1, 2, 3]})
+    assert grid.count() == 6
+
+
+def test_series_merges(spark):
+    a = spark.createDataFrame([("s", dt.date(2020, 1, 1), 1.0), ("s", dt.date(2020, 1, 3), 3.0)], "k string, d date, x double")
+    b = spark.createDataFrame([("s", dt.date(2020, 1, 2), 20.0)], "k string, d date, y double")
+    m = {r.d: (r.x, r.y) for r in R.merge_carry_forward(a, b, ["k"], "d").collect()}
+    assert m[dt.date(2020, 1, 2)] == (1.0, 20.0) and m[dt.date(2020, 1, 3)] == (3.0, 20.0)
+    s = {r.d: r.result for r in R.align_arithmetic(a, b, ["k"], "d", "x", "y", fill=0.0).collect()}
+    assert s[dt.date(2020, 1, 1)] == 1.0 and s[dt.date(2020, 1, 2)] == 20.0
+    times = spark.createDataFrame([(dt.date(2020, 1, 4),)], "d date")
+    assert R.reindex(a, times, ["k"], "d").count() == 3
+
+
+def test_summaries_and_ranks(df):
+    s = R.summarize(df, ["v"], skip_nulls=False).collect()[0]
+    assert s.mean_v is None
+    f = {r.g: r["count"] for r in R.frequency_table(df, "g").collect()}
+    assert f == {"a": 3, "b": 1, None: 1}
+    top = O.top_n(df.filter("v IS NOT NULL"), 1, "v").collect()
+    assert len(top) == 2 and all(r.rank == 1 for r in top)
+    assert [r.m for r in df.select(C.floor_mod(F.lit(-7), F.lit(2)).alias("m")).limit(1).collect()] == [1]
