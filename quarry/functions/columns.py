@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_us_datetime(text: Column | str) -> Column:
-    """Parse ``M/d/yyyy H:mm:ss`` wall-clock text into ``timestamp_ntz`` (F9).
+    """Parse ``M/d/yyyy H:mm:ss`` wall-clock text into ``timestamp_ntz``.
 
     The parts are pulled out with a regular expression and assembled with
     ``try_make_timestamp_ntz``, so the result never depends on the session time
@@ -48,22 +48,22 @@ def blank_to_null(text: Column | str) -> Column:
 
 
 def floor_div(a: Column | str, b: Column | str) -> Column:
-    """Integer division rounding toward minus infinity (F2); NULL on a zero divisor."""
+    """Integer division rounding toward minus infinity; NULL on a zero divisor."""
     return F.floor(F.try_divide(_col(a), _col(b)))
 
 
 def floor_mod(a: Column | str, b: Column | str) -> Column:
-    """Remainder with the divisor's sign (F2): ``a - b*floor(a/b)``."""
+    """Remainder with the divisor's sign: ``a - b*floor(a/b)``."""
     return _col(a) - _col(b) * floor_div(a, b)
 
 
 def near(a: Column | str, b: Column | str, tol: float = 1.5e-8) -> Column:
-    """Float equality within a tolerance (F4)."""
+    """Float equality within a tolerance."""
     return F.abs(_col(a) - _col(b)) < F.lit(tol)
 
 
 def weekday(ts: Column | str) -> Column:
-    """Day of week, 1 for Sunday through 7 for Saturday (F11)."""
+    """Day of week, 1 for Sunday through 7 for Saturday."""
     return F.dayofweek(_col(ts))
 
 
@@ -73,7 +73,7 @@ def is_weekend(ts: Column | str) -> Column:
 
 
 def weekend_label(ts: Column | str) -> Column:
-    """``Weekend`` or ``Weekday`` (F12)."""
+    """``Weekend`` or ``Weekday``."""
     return F.when(is_weekend(ts), F.lit("Weekend")).when(
         _col(ts).isNotNull(), F.lit("Weekday")
     )
@@ -85,13 +85,13 @@ def is_rush_hour(hour: Column) -> Column:
 
 
 def rush_hour_label(ts: Column | str) -> Column:
-    """``Rush hour`` or ``Not rush hour`` by the hour of a timestamp (F13)."""
+    """``Rush hour`` or ``Not rush hour`` by the hour of a timestamp."""
     h = F.hour(_col(ts))
     return F.when(is_rush_hour(h), F.lit("Rush hour")).when(h.isNotNull(), F.lit("Not rush hour"))
 
 
 def season_of_month(month: Column) -> Column:
-    """Meteorological season of a month number (F14), lower case."""
+    """Meteorological season of a month number, lower case."""
     return (
         F.when(month.between(3, 5), F.lit("spring"))
         .when(month.between(6, 8), F.lit("summer"))
@@ -101,22 +101,22 @@ def season_of_month(month: Column) -> Column:
 
 
 def season_label(ts: Column | str) -> Column:
-    """Season of a timestamp's month (F14)."""
+    """Season of a timestamp's month."""
     return season_of_month(F.month(_col(ts)))
 
 
 def strip_part_suffix(name: Column | str) -> Column:
-    """Remove a trailing ``_<digits>`` part suffix from a polygon part name (F8)."""
+    """Remove a trailing ``_<digits>`` part suffix from a polygon part name."""
     return F.regexp_replace(_col(name), r"_\d+$", "")
 
 
 def extract_first(text: Column | str, pattern: str) -> Column:
-    """First regex match, NULL when there is none (F8)."""
+    """First regex match, NULL when there is none."""
     return F.regexp_substr(_col(text), F.lit(pattern))
 
 
 def normalize_name(text: Column | str) -> Column:
-    """Split a name on capitals and digit runs and join the lower-cased words with ``_`` (P5).
+    """Split a name on capitals and digit runs and join the lower-cased words with ``_``.
 
     ``MSSubClass`` becomes ``ms_sub_class``; all-lowercase words are kept.
     """

@@ -1,4 +1,4 @@
-"""AdaBoost.M1 of shallow classification trees on binned features (M2).
+"""AdaBoost.M1 of shallow classification trees on binned features.
 
 Rows reach this module already collapsed to distinct (binned feature vector,
 label) combinations with a row count, so a fit's input is bounded by the

@@ -1,4 +1,4 @@
-"""Descriptive statistics (A1-A22).
+"""Descriptive statistics.
 
 Exact order statistics are computed from a table of distinct values and their
 counts per group, never by buffering a group's rows: ``groupBy(by, value)``
@@ -130,14 +130,14 @@ def quantiles_from_counts(vc: DataFrame, by: Sequence[str], probs: dict[str, flo
 def exact_quantiles(
     df: DataFrame, value: str | Column, probs: dict[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group (A9), with ``n`` the non-null count."""
+    """Exact quantiles of ``value`` per group, with ``n`` the non-null count."""
     return quantiles_from_counts(value_counts(df, value, by), by, probs)
 
 
 def approx_quantiles(
     df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (), accuracy: int = 10000
 ) -> DataFrame:
-    """Quantiles from a mergeable sketch: rank error about 1/accuracy of n (A9 on request)."""
+    """Quantiles from a mergeable sketch: rank error about 1/accuracy of n."""
     names = list(probs)
     q = F.percentile_approx(F.col(value), [probs[k] for k in names], accuracy)
     g = df.groupBy(*by).agg(F.count(F.col(value)).alias("n"), q.alias("_q"))
@@ -145,7 +145,7 @@ def approx_quantiles(
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.1) -> DataFrame:
-    """Extended description (A8): n, mean, sd, median, trimmed mean, MAD, range, skew, kurtosis, se.
+    """Extended description: n, mean, sd, median, trimmed mean, MAD, range, skew, kurtosis, se.
 
     Skew and kurtosis use the population moments corrected as
     ``skew*((n-1)/n)^1.5`` and ``(kurt+3)*(1-1/n)^2-3``.
@@ -200,7 +200,7 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.
 
 
 def dispersion(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Range, sample and population variance and sd (A11), mean absolute deviation and CV (A12)."""
+    """Range, sample and population variance and sd, mean absolute deviation and CV."""
     x = F.col(value).cast("double")
     base = df.select(*by, x.alias("x")).filter(F.col("x").isNotNull())
     stats = base.groupBy(*by).agg(
@@ -238,7 +238,7 @@ def dispersion(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 def histogram(
     df: DataFrame, value: str, width: float, bins: int, lower: float = 0.0
 ) -> DataFrame:
-    """Counts and densities in right-closed bins (A18); the lower edge belongs to bin 1.
+    """Counts and densities in right-closed bins; the lower edge belongs to bin 1.
 
     Bin k covers ``(lower + (k-1)w, lower + kw]``; values beyond the last bin fall in none.
     Densities divide by all non-null values times the width.
@@ -263,7 +263,7 @@ def histogram(
 
 
 def frequency_distribution(df: DataFrame, value: str) -> DataFrame:
-    """Classes by the 2^k > N rule (A15), each of width range/k; the maximum falls in class k."""
+    """Classes by the 2^k > N rule, each of width range/k; the maximum falls in class k."""
     x = F.col(value).cast("double")
     base = df.select(x.alias("x")).filter(F.col("x").isNotNull())
     bounds = base.agg(
@@ -299,7 +299,7 @@ def frequency_distribution(df: DataFrame, value: str) -> DataFrame:
 
 
 def boxplot_outliers(df: DataFrame, value: str, coef: float = 1.5) -> DataFrame:
-    """Tukey hinges, fences and outlier counts (A20).
+    """Tukey hinges, fences and outlier counts.
 
     With depth ``d = floor((n+3)/2)/2`` the lower hinge averages the values at
     positions floor(d) and ceil(d) from the bottom (1-based), the upper from the top.
@@ -343,7 +343,7 @@ def boxplot_outliers(df: DataFrame, value: str, coef: float = 1.5) -> DataFrame:
 
 
 def sigma_coverage(df: DataFrame, value: str, ks: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Share within k standard deviations beside Chebyshev's bound and the normal rule (A17)."""
+    """Share within k standard deviations beside Chebyshev's bound and the normal rule."""
     rule = {1: 0.68, 2: 0.95, 3: 0.997}
     x = F.col(value).cast("double")
     base = df.select(x.alias("x")).filter(F.col("x").isNotNull())
@@ -371,7 +371,7 @@ def sigma_coverage(df: DataFrame, value: str, ks: Sequence[int] = (1, 2, 3)) ->
 def gaussian_density(
     df: DataFrame, value: str | Column, points: int = 512, cut: float = 3.0, adjust: float = 1.0
 ) -> DataFrame:
-    """Gaussian kernel density on an evenly spaced grid (A19).
+    """Gaussian kernel density on an evenly spaced grid.
 
     Bandwidth ``0.9*min(sd, IQR/1.34)*n^-0.2``. Values are first collapsed to
     distinct values with counts, then joined to the grid (a fixed-size,
@@ -430,7 +430,7 @@ def gaussian_density(
 
 
 def mode(df: DataFrame, value: str) -> DataFrame:
-    """Most frequent non-null value (A10); ties go to the lowest value."""
+    """Most frequent non-null value; ties go to the lowest value."""
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("cnt"))
     return counts.agg(
         F.min_by(F.col(value), F.struct(-F.col("cnt"), F.col(value))).alias(value),
@@ -439,7 +439,7 @@ def mode(df: DataFrame, value: str) -> DataFrame:
 
 
 def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair on pairwise complete rows (A22).
+    """Pearson correlation of every ordered pair on pairwise complete rows.
 
     One aggregate computes n, covariance and both variances for all pairs; r is
     NULL when a side has zero variance or fewer than two rows.
@@ -477,7 +477,7 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def crosstab(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
-    """Two-way counts over every seen (row, col) value pair, zeros filled (A6); NULL is a value.
+    """Two-way counts over every seen (row, col) value pair, zeros filled; NULL is a value.
 
     The seen column values form one small array (a scalar subquery); each row
     value expands over it, then the counts are joined back null-safely.

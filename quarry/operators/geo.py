@@ -1,4 +1,4 @@
-"""Polygon flattening and point-in-polygon counting (F16, J11).
+"""Polygon flattening and point-in-polygon counting.
 
 Polygons arrive as GeoJSON features whose coordinates are JSON text. They are
 parsed per geometry type with ``from_json`` and flattened with ``posexplode``.

@@ -1,4 +1,4 @@
-"""Sorting, ranking and top-k operators (O1-O5, W4).
+"""Sorting, ranking and top-k operators.
 
 Ranks with shared ties are ``rank()`` windows. A filter ``rank <= n`` on top of
 them lets Spark plan a ``WindowGroupLimit`` that keeps only the top rows of each
@@ -21,19 +21,19 @@ def _cols(cols: Sequence[str | Column] | str | Column) -> list:
 
 
 def arrange(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Multi-key sort, NULLs last in either direction (O1). keys: (column, descending)."""
+    """Multi-key sort, NULLs last in either direction. keys: (column, descending)."""
     return df.orderBy(
         *[F.col(k).desc_nulls_last() if desc else F.col(k).asc_nulls_last() for k, desc in keys]
     )
 
 
 def missing_first(df: DataFrame, col: str, order_by: Sequence[str]) -> DataFrame:
-    """Rows with NULL ``col`` first; the rest keep the given order (O2)."""
+    """Rows with NULL ``col`` first; the rest keep the given order."""
     return df.orderBy(F.col(col).isNotNull(), *[F.col(c).asc_nulls_last() for c in order_by])
 
 
 def take_rows(df: DataFrame, n: int, order_by: Sequence[tuple[str, bool]]) -> DataFrame:
-    """First ``n`` rows by an order (O3); planned as TakeOrderedAndProject."""
+    """First ``n`` rows by an order; planned as TakeOrderedAndProject."""
     return arrange(df, order_by).limit(n)
 
 
@@ -59,14 +59,14 @@ def top_n(
     by: Sequence[str] = (),
     name: str = "rank",
 ) -> DataFrame:
-    """Rows whose rank of ``value`` is at most ``n``, ties kept (O4)."""
+    """Rows whose rank of ``value`` is at most ``n``, ties kept."""
     return with_rank(df, value, descending, by, name).filter(F.col(name) <= n)
 
 
 def arg_extreme(
     df: DataFrame, value: str, col: str, which: str = "min", tie_break: str | None = None
 ) -> DataFrame:
-    """The ``value`` at the smallest or largest ``col`` (O5), ties to the lowest ``tie_break``."""
+    """The ``value`` at the smallest or largest ``col``, ties to the lowest ``tie_break``."""
     key = F.struct(F.col(col), F.col(tie_break or value)) if which == "min" else F.struct(
         F.col(col), -F.col(tie_break or value) if tie_break else F.col(value)
     )
@@ -75,7 +75,7 @@ def arg_extreme(
 
 
 def share_of_total(df: DataFrame, col: str, name: str = "share", by: Sequence[str] = ()) -> DataFrame:
-    """``col`` divided by its total over the table or ``by`` groups (W4).
+    """``col`` divided by its total over the table or ``by`` groups.
 
     Meant for aggregated results; the total is a window sum over the groups.
     """

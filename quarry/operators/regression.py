@@ -1,4 +1,4 @@
-"""Distributed least squares: cross-product (Gram) passes and row-level predictions (R4-R7).
+"""Distributed least squares: cross-product (Gram) passes and row-level predictions.
 
 A model over any number of rows is fitted in two steps. One aggregation pass
 computes, per group, the row count and every cross-product of the design
@@ -21,7 +21,7 @@ from quarry.operators.linalg import unpack_upper, upper_pairs
 
 
 def design(df: DataFrame, by: Sequence[str], terms: dict[str, Column], y: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """Design columns from term expressions; rows missing any term or the response are dropped (R4)."""
+    """Design columns from term expressions; rows missing any term or the response are dropped."""
     cols = [F.col(b) for b in by] + [F.col(k) for k in keep]
     cols += [e.cast("double").alias(name) for name, e in terms.items()]
     cols.append(y.cast("double").alias("_y"))

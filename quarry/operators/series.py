@@ -1,4 +1,4 @@
-"""Keyed time-series operators (W1, W5-W7, J7-J10, T1-T6).
+"""Keyed time-series operators.
 
 A table of many series is ``(keys..., time, values...)``. Windows are always
 partitioned by the series keys, so each series is ordered on its own and the
@@ -19,7 +19,7 @@ def _w(keys: Sequence[str], time: str) -> Window:
 
 
 def calendar(df: DataFrame, keys: Sequence[str], time: str, step: str = "1 day") -> DataFrame:
-    """Every period from each series' first to last time (J10): (keys..., time)."""
+    """Every period from each series' first to last time: (keys..., time)."""
     bounds = df.groupBy(*keys).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
     return bounds.select(
         *keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias(time)
@@ -27,13 +27,13 @@ def calendar(df: DataFrame, keys: Sequence[str], time: str, step: str = "1 day")
 
 
 def carry_forward(col: str, keys: Sequence[str], time: str) -> Column:
-    """Latest non-NULL value at or before each row (W5, ``na.locf``)."""
+    """Latest non-NULL value at or before each row (``na.locf``)."""
     w = _w(keys, time).rowsBetween(Window.unboundedPreceding, 0)
     return F.last(F.col(col), ignorenulls=True).over(w)
 
 
 def interpolate_linear(col: str, keys: Sequence[str], time: str, position: Column) -> Column:
-    """Linear interpolation in ``position`` between the nearest known neighbours (W6).
+    """Linear interpolation in ``position`` between the nearest known neighbours.
 
     Known values stay as they are; gaps before the first or after the last
     known value stay NULL.
@@ -47,7 +47,7 @@ def interpolate_linear(col: str, keys: Sequence[str], time: str, position: Colum
 
 
 def centred_moving_average(col: str, keys: Sequence[str], time: str, period: int) -> Column:
-    """Centred moving average over one period (T6); half weights at both ends for even periods.
+    """Centred moving average over one period; half weights at both ends for even periods.
 
     NULL where the window is not complete.
     """
@@ -63,6 +63,6 @@ def centred_moving_average(col: str, keys: Sequence[str], time: str, period: int
 
 
 def cumulative(col: str, keys: Sequence[str], time: str, fn: str = "sum") -> Column:
-    """Running sum or mean within each series (W1)."""
+    """Running sum or mean within each series."""
     w = _w(keys, time).rowsBetween(Window.unboundedPreceding, 0)
     return (F.sum(col) if fn == "sum" else F.avg(col)).over(w)

@@ -1,4 +1,4 @@
-"""Per-series exponential smoothing and seasonal ARMA fits (T10-T12).
+"""Per-series exponential smoothing and seasonal ARMA fits.
 
 These run inside one grouped task per series: a series is one row per period
 of its calendar (for example a station's months), so its size does not grow

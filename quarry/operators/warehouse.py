@@ -1,4 +1,4 @@
-"""Dimensional-modelling operators: date dimensions, surrogate keys and key checks (D1, D2, D10)."""
+"""Dimensional-modelling operators: date dimensions, surrogate keys and key checks."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
-    """Dense ids from 1 in ``order_by`` order, like an auto-increment key (D2).
+    """Dense ids from 1 in ``order_by`` order, like an auto-increment key.
 
     Meant for dimension-sized tables (dates, stores, fact rows per date and
     key): the numbering is one ordered window. ``order_by`` must be unique.
@@ -19,7 +19,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> D
 
 
 def date_dimension(df: DataFrame, ts: str) -> DataFrame:
-    """Distinct calendar dates of a timestamp with id, year, quarter, month and day (D1).
+    """Distinct calendar dates of a timestamp with id, year, quarter, month and day.
 
     Dates are reduced map-side to at most one row per calendar day before the
     numbering window, so the window sees the calendar, not the facts.

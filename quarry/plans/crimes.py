@@ -14,7 +14,7 @@ from quarry.sources.workspace import fresh_dir
 
 
 def neighborhood_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten neighbourhood features to one row per outer-ring vertex and write them as CSV (F16, S8)."""
+    """Flatten neighbourhood features to one row per outer-ring vertex and write them as CSV."""
     v = G.vertices(read_table(spark, data_dir, "neighborhoods"))
     path = out_dir or fresh_dir(spark, "neighborhood_vertices")
     v.write.mode("errorifexists").option("header", True).csv(path)
@@ -33,7 +33,7 @@ def crime_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crimes_per_neighborhood_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crime reports inside or on the boundary of each part, zero counts kept (J11)."""
+    """Crime reports inside or on the boundary of each part, zero counts kept."""
     parts = neighborhood_parts(spark, data_dir)
     pts = crime_points(spark, data_dir).select("longitude", "latitude")
     hits = G.points_in_parts(pts, parts, "longitude", "latitude").groupBy("group").agg(
@@ -45,7 +45,7 @@ def crimes_per_neighborhood_part(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def crimes_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Part counts summed per whole neighbourhood, ranked (A23)."""
+    """Part counts summed per whole neighbourhood, ranked."""
     parts = crimes_per_neighborhood_part(spark, data_dir)
     whole = parts.groupBy(C.strip_part_suffix("name").alias("full_neighborhood")).agg(
         F.sum("crime_count").cast("bigint").alias("number_of_crimes")
@@ -111,7 +111,7 @@ def crimes_by_offense_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crimes_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crime counts for all 168 (weekday, hour) cells, zeros included (A24)."""
+    """Crime counts for all 168 (weekday, hour) cells, zeros included."""
     c = read_table(spark, data_dir, "crime_reports")
     counts = c.groupBy(
         C.weekday("occurred_on").alias("weekday"), F.hour("occurred_on").alias("hour")

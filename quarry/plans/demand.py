@@ -176,7 +176,7 @@ def _ols_rows(keys, G, n):
 
 
 def daily_demand_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-town least squares of daily trips on the demand terms, with t-tests (R5)."""
+    """Per-town least squares of daily trips on the demand terms, with t-tests."""
     return _solve(
         spark,
         data_dir,
@@ -208,7 +208,7 @@ def _fit_summary_rows(keys, G, n):
 
 
 def daily_demand_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R squared, adjusted R squared, residual error, overall F and residual quartiles per town (R6)."""
+    """R squared, adjusted R squared, residual error, overall F and residual quartiles per town."""
     summary = _solve(
         spark,
         data_dir,
@@ -240,7 +240,7 @@ def coefficients(design: DataFrame) -> DataFrame:
 
 
 def augment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted value, residual and leverage of every row used in each town's fit (R7)."""
+    """Fitted value, residual and leverage of every row used in each town's fit."""
     d = demand_design(spark, data_dir)
     coef = coefficients(d)
     x = F.array(*[F.col(t) for t in TERMS])
@@ -279,7 +279,7 @@ def _comparison_rows(keys, G, n):
 
 
 def daily_demand_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full, weather-only and calendar-only models per town on the same rows (R8)."""
+    """Full, weather-only and calendar-only models per town on the same rows."""
     return _solve(
         spark,
         data_dir,
@@ -307,7 +307,7 @@ def _nested_rows(keys, G, n):
 
 
 def daily_demand_nested_f(spark: SparkSession, data_dir: str) -> DataFrame:
-    """F-test of the weather-only model nested in the full model (R9)."""
+    """F-test of the weather-only model nested in the full model."""
     return _solve(
         spark,
         data_dir,
@@ -336,7 +336,7 @@ def _hypothesis_rows(keys, G, n):
 
 
 def daily_demand_linear_hypothesis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joint F-test of b_temp = b_feels_like and b_wind = -1 in the full model (R11)."""
+    """Joint F-test of b_temp = b_feels_like and b_wind = -1 in the full model."""
     return _solve(
         spark, data_dir, _hypothesis_rows, "municipal string, q int, df_resid bigint, f_stat double, p_value double"
     )
@@ -379,7 +379,7 @@ def _j_rows(keys, G, n):
 
 
 def daily_demand_j_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Davidson-MacKinnon J test between the weather and calendar models, both ways (R12)."""
+    """Davidson-MacKinnon J test between the weather and calendar models, both ways."""
     return _solve(
         spark,
         data_dir,
@@ -418,7 +418,7 @@ def _cox_rows(keys, G, n):
 
 
 def daily_demand_cox_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cox test between the weather and calendar models, both ways (R13)."""
+    """Cox test between the weather and calendar models, both ways."""
     return _solve(
         spark,
         data_dir,
@@ -452,7 +452,7 @@ def _break_rows(keys, G, n):
 
 
 def daily_demand_structural_break(spark: SparkSession, data_dir: str, break_date: str = BREAK_DATE) -> DataFrame:
-    """Joint F-test of a break indicator and its interactions with every term (R10)."""
+    """Joint F-test of a break indicator and its interactions with every term."""
     d = demand_design(spark, data_dir)
     post = (F.col("obs_date") >= F.lit(break_date).cast("date")).cast("double")
     extra = {"post": post}
@@ -517,7 +517,7 @@ def _all_subset_rows(keys, G, n):
 
 
 def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every subset of the candidate terms per town, with predicted R squared (R15).
+    """Score every subset of the candidate terms per town, with predicted R squared.
 
     Scores come from sub-blocks of one Gram matrix per town. PRESS needs each
     row's residual and leverage under every subset; see ``_press``.
@@ -627,7 +627,7 @@ def _stepwise_rows(keys, G, n):
 
 
 def daily_demand_stepwise_bic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backward elimination by BIC per town; factors move as blocks (R14)."""
+    """Backward elimination by BIC per town; factors move as blocks."""
     return _solve(spark, data_dir, _stepwise_rows, "municipal string, step int, removed string, bic double, terms string")
 
 
@@ -659,7 +659,7 @@ def _vif_rows(keys, G, n):
 
 
 def daily_demand_vif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generalised variance inflation of each candidate term per town (R17)."""
+    """Generalised variance inflation of each candidate term per town."""
     return _solve(spark, data_dir, _vif_rows, "municipal string, term string, df int, gvif double, gvif_adj double")
 
 
@@ -671,7 +671,7 @@ def _condition_rows(keys, G, n):
 
 
 def daily_demand_condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condition number of each town's unscaled cross-product matrix (R18)."""
+    """Condition number of each town's unscaled cross-product matrix."""
     return _solve(spark, data_dir, _condition_rows, "municipal string, lambda_max double, lambda_min double, kappa double")
 
 
@@ -688,7 +688,7 @@ def _standardized_rows(keys, G, n):
 
 
 def daily_demand_standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients times sd(term)/sd(cnt) over the rows used (R19)."""
+    """Coefficients times sd(term)/sd(cnt) over the rows used."""
     return _solve(spark, data_dir, _standardized_rows, "municipal string, term string, estimate double, beta_std double")
 
 
@@ -698,7 +698,7 @@ def _aliased_rows(keys, G, n):
 
 
 def daily_demand_aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms that are exact linear combinations of earlier terms in a town's rows (R16)."""
+    """Terms that are exact linear combinations of earlier terms in a town's rows."""
     return _solve(spark, data_dir, _aliased_rows, "municipal string, term string, position int, aliased boolean")
 
 
@@ -710,7 +710,7 @@ def _ordered_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breusch-Pagan, runs, Durbin-Watson, Box-Pierce and Breusch-Godfrey per town (R20, R23-R25, R27, R34).
+    """Breusch-Pagan, runs, Durbin-Watson, Box-Pierce and Breusch-Godfrey per town.
 
     One window pass per town (ordered by date) adds lagged residuals and the
     differenced design; one aggregation collects every sum the five tests
@@ -853,13 +853,13 @@ def _portmanteau(acf: DataFrame) -> DataFrame:
 
 
 def daily_demand_portmanteau(spark: SparkSession, data_dir: str, max_lag: int = 20) -> DataFrame:
-    """Box-Pierce and Ljung-Box statistics of residuals for lags 1..max_lag (R25)."""
+    """Box-Pierce and Ljung-Box statistics of residuals for lags 1..max_lag."""
     aug = _ordered_residuals(spark, data_dir)
     return _portmanteau(_lag_correlations(aug, "residual", max_lag))
 
 
 def daily_demand_arch_test(spark: SparkSession, data_dir: str, max_lag: int = 20) -> DataFrame:
-    """Ljung-Box on squared residuals for lags 1..max_lag (R26)."""
+    """Ljung-Box on squared residuals for lags 1..max_lag."""
     aug = _ordered_residuals(spark, data_dir).withColumn("e2", F.col("residual") * F.col("residual"))
     return _portmanteau(_lag_correlations(aug, "e2", max_lag)).select(
         *BY, "lag", "ljung_box", F.col("ljung_box_p").alias("p_value")
@@ -867,7 +867,7 @@ def daily_demand_arch_test(spark: SparkSession, data_dir: str, max_lag: int = 20
 
 
 def daily_demand_residual_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares of each residual on the previous day's residual (R28)."""
+    """Least squares of each residual on the previous day's residual."""
     aug = _ordered_residuals(spark, data_dir)
     w = Window.partitionBy(*BY).orderBy("obs_date")
     pairs = aug.select(*BY, F.col("residual").alias("y"), F.lag("residual", 1).over(w).alias("x")).filter(
@@ -890,7 +890,7 @@ def daily_demand_residual_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jarque-Bera, Kolmogorov-Smirnov, Cramer-von Mises and Anderson-Darling on residuals (R21, R22)."""
+    """Jarque-Bera, Kolmogorov-Smirnov, Cramer-von Mises and Anderson-Darling on residuals."""
     aug = _ordered_residuals(spark, data_dir)
     moments = aug.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n"),
@@ -931,7 +931,7 @@ def daily_demand_residual_normality(spark: SparkSession, data_dir: str) -> DataF
 
 
 def daily_demand_temp_smooth(spark: SparkSession, data_dir: str, points: int = 80, span: float = 0.75) -> DataFrame:
-    """Local quadratic smooth (tricube weights, span 0.75) and the straight line of trips on temperature (A26).
+    """Local quadratic smooth (tricube weights, span 0.75) and the straight line of trips on temperature.
 
     Each grid point takes the floor(span*n) nearest rows (ties included); the
     weighted 3 x 3 normal equations are solved in closed form as column
@@ -986,7 +986,7 @@ def daily_demand_temp_smooth(spark: SparkSession, data_dir: str, points: int = 8
 
 
 def daily_trip_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total, running mean and share of the town total of daily trips (W1, W4)."""
+    """Running total, running mean and share of the town total of daily trips."""
     t = build_daily_demand(spark, data_dir)
     w = Window.partitionBy(*BY).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("cnt").over(Window.partitionBy(*BY))
@@ -1001,7 +1001,7 @@ def daily_trip_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trip_log_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-over-day log change in trips per town, in percent (W2, W3)."""
+    """Day-over-day log change in trips per town, in percent."""
     t = build_daily_demand(spark, data_dir)
     w = Window.partitionBy(*BY).orderBy("obs_date")
     prev = F.lag("cnt", 1).over(w)
@@ -1020,7 +1020,7 @@ TOWNS = ["Eastport", "Millbrook", "Northbridge", "Riverton"]
 
 
 def daily_counts_by_town_wide(spark: SparkSession, data_dir: str, towns: list[str] | None = None) -> DataFrame:
-    """Daily trips with one column per town and the total over all towns (P20 pivot)."""
+    """Daily trips with one column per town and the total over all towns (a pivot)."""
     towns = towns or TOWNS
     t = build_daily_demand(spark, data_dir)
     wide = t.groupBy("obs_date").pivot("municipal", towns).agg(F.first("cnt"))
@@ -1031,12 +1031,12 @@ def daily_counts_by_town_wide(spark: SparkSession, data_dir: str, towns: list[st
 
 
 def weather_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairwise-complete Pearson correlations of daily trips and weather measures (A22)."""
+    """Pairwise-complete Pearson correlations of daily trips and weather measures."""
     t = build_daily_demand(spark, data_dir)
     return D.pairwise_correlation(t, ["cnt", "temp_c", "feels_like_c", "humidity", "wind_kmh"])
 
 
-# Reference SQL (DuckDB dialect) of the demand table, used by the tests.
+# DuckDB statements of the same results of the demand table, used by the tests.
 
 DAILY_DEMAND_TABLE_SQL = f"""
 WITH w AS (SELECT DISTINCT * FROM weather_daily),
@@ -1163,7 +1163,7 @@ def _robust_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def daily_demand_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficient tests and a Wald test of the weather block under three autocorrelation-robust covariances (R29-R33).
+    """Coefficient tests and a Wald test of the weather block under three autocorrelation-robust covariances.
 
     Each town's daily residual series (one row per day, so bounded by the
     calendar) is ordered and its lagged score cross-products summed in one

@@ -53,7 +53,7 @@ def column_value_counts(df: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Type, counts, missing values, distinct values, extremes, quartiles and mean per column (A7)."""
+    """Type, counts, missing values, distinct values, extremes, quartiles and mean per column."""
     spark = df.sparkSession
     types = spark.createDataFrame(df.dtypes, "column_name string, data_type string")
     vc = column_value_counts(df)
@@ -90,7 +90,7 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_profile(df: DataFrame, parsers: dict | None = None) -> DataFrame:
-    """NULL, blank and unparsed counts per column in one pass (A21)."""
+    """NULL, blank and unparsed counts per column in one pass."""
     parsers = parsers or {}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for name, dtype in df.dtypes:
@@ -142,7 +142,7 @@ def screen_columns(
     id_share: float = 0.99,
     id_min_rows: int = 100,
 ) -> DataFrame:
-    """Flag constant, dominated, mostly missing and identifier-like columns (A25)."""
+    """Flag constant, dominated, mostly missing and identifier-like columns."""
     vc = column_value_counts(df)
     per = vc.groupBy("column_name").agg(
         F.sum("cnt").alias("rows"),
@@ -211,7 +211,7 @@ def duration_dispersion_by_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duration_t_test(spark: SparkSession, data_dir: str, mu0: float = math.log(600.0)) -> DataFrame:
-    """One-sample t-test and 95%/99% intervals of mean log duration per rider type (R1, R2)."""
+    """One-sample t-test and 95%/99% intervals of mean log duration per rider type."""
     t = load_clean_trips(spark, data_dir).filter(F.col("duration") > 0)
     x = F.ln(F.col("duration").cast("double"))
     s = t.groupBy("subsc_type").agg(
@@ -245,7 +245,7 @@ def duration_t_test(spark: SparkSession, data_dir: str, mu0: float = math.log(60
 
 
 def one_way_anova(df: DataFrame, y: str | F.Column, group: str) -> DataFrame:
-    """Between and within sums of squares, degrees of freedom and F (R3)."""
+    """Between and within sums of squares, degrees of freedom and F."""
     v = F.col(y) if isinstance(y, str) else y
     g = df.select(F.col(group).alias("g"), v.cast("double").alias("y")).filter(
         F.col("y").isNotNull() & F.col("g").isNotNull()
@@ -328,7 +328,7 @@ def route_heavy_hitters(spark: SparkSession, data_dir: str, support: float = 0.0
     return D.attach_scalars(pairs, total).filter(F.col("est_trips") >= F.lit(support) * F.col("_N")).drop("_N")
 
 
-# Reference SQL (DuckDB dialect) for the duration and profiling jobs, used by the tests.
+# DuckDB statements of the same results for the duration and profiling jobs, used by the tests.
 
 _PROFILE_COLUMNS = [
     ("seq_id", "bigint", True), ("hubway_id", "bigint", True), ("status", "string", False),

@@ -1,4 +1,4 @@
-"""Film-rental warehouse jobs: star schemas, OLAP reports and key checks (D1-D10).
+"""Film-rental warehouse jobs: star schemas, OLAP reports and key checks.
 
 The store database is normalised (payments -> rentals -> renters -> shops,
 rentals -> inventory -> films -> film_category). The jobs build a payment star
@@ -45,7 +45,7 @@ def attributed_payments(spark: SparkSession, data_dir: str, payments: DataFrame
 
 
 def payment_fact(attributed: DataFrame) -> DataFrame:
-    """Payment totals per (date, store) (D5)."""
+    """Payment totals per (date, store)."""
     return attributed.groupBy("pay_date", "store_id").agg(
         F.sum("amount").cast(MONEY).alias("amount")
     )
@@ -90,7 +90,7 @@ def payment_star_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def store_revenue_by_year(
     spark: SparkSession, data_dir: str, first_year: int = 2019, last_year: int = 2020
 ) -> DataFrame:
-    """Stores ranked by payments taken per year in a year range (D7).
+    """Stores ranked by payments taken per year in a year range.
 
     The year range is applied as a range on the raw payment timestamp, so the
     Parquet scan skips row groups outside it.
@@ -111,7 +111,7 @@ def store_revenue_by_year(
 
 
 def film_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films with their primary category: the name of the lowest category id (D4)."""
+    """Films with their primary category: the name of the lowest category id."""
     bridge = read_table(spark, data_dir, "film_category")
     primary = bridge.groupBy("film_id").agg(
         F.min_by("category_name", "category_id").alias("category")
@@ -121,7 +121,7 @@ def film_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_fact(spark: SparkSession, data_dir: str, rentals: DataFrame | None = None) -> DataFrame:
-    """Rental counts per (date, film) (D6), joined on keys, never on title."""
+    """Rental counts per (date, film), joined on keys, never on title."""
     r = rentals if rentals is not None else read_table(spark, data_dir, "rentals")
     inv = read_table(spark, data_dir, "inventory").select("inventory_id", "film_id")
     films = film_dimension(spark, data_dir).select("film_id")
@@ -168,7 +168,7 @@ def rental_star_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def quarter_rental_report(spark: SparkSession, data_dir: str, year: int = 2019, quarter: int = 2) -> DataFrame:
-    """Fact rows of one quarter with film title and category, most rented first (D8)."""
+    """Fact rows of one quarter with film title and category, most rented first."""
     first_month = 3 * (quarter - 1) + 1
     start = F.make_date(F.lit(year), F.lit(first_month), F.lit(1))
     end = F.add_months(start, 3)
@@ -184,7 +184,7 @@ def quarter_rental_report(spark: SparkSession, data_dir: str, year: int = 2019,
 
 
 def payment_split_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split payments into per-year tables by film rental length, then store their distinct union (D9)."""
+    """Split payments into per-year tables by film rental length, then store their distinct union."""
     root = out_dir or fresh_dir(spark, "payment_split")
     pay = read_table(spark, data_dir, "payments").select("rental_id", "amount", "payment_date")
     rentals = read_table(spark, data_dir, "rentals").select("rental_id", "inventory_id", "customer_id")
@@ -231,7 +231,7 @@ FOREIGN_KEYS = [
 
 
 def rental_warehouse_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the declared primary and foreign keys (D10)."""
+    """Count violations of the declared primary and foreign keys."""
     tables = {t: read_table(spark, data_dir, t) for t in {k[0] for k in PRIMARY_KEYS + FOREIGN_KEYS} | {k[2] for k in FOREIGN_KEYS}}
     parts = [
         WH.primary_key_violations(tables[t], c).select(
@@ -296,7 +296,7 @@ def payment_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.filter(F.col("copies") >= 2)
 
 
-# Reference SQL (DuckDB dialect) for the warehouse jobs, used by the tests.
+# DuckDB statements of the same results for the warehouse jobs, used by the tests.
 _ATTRIBUTED_SQL = """
 SELECT p.payment_id, r2.store_id, CAST(p.payment_date AS DATE) AS pay_date, p.amount
 FROM payments p JOIN rentals r ON p.rental_id = r.rental_id

@@ -1,4 +1,4 @@
-"""Model complexity of smoothing splines: train and test error across effective degrees of freedom (M5, M6).
+"""Model complexity of smoothing splines: train and test error across effective degrees of freedom.
 
 Log trip duration is smoothed on the start time of day with penalised cubic
 B-splines (uniform knots, second-difference penalty). Each partition builds

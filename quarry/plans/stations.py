@@ -34,7 +34,7 @@ def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(strt_statn, month, t, season, trips) over the common month range, zeros filled (T1, J10)."""
+    """(strt_statn, month, t, season, trips) over the common month range, zeros filled."""
     counts = (
         _starts(spark, data_dir)
         .groupBy("strt_statn", F.trunc("start_ts", "month").alias("month"))
@@ -63,7 +63,7 @@ def station_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trip_decomposition(spark: SparkSession, data_dir: str, period: int = 12) -> DataFrame:
-    """Additive decomposition: centred moving-average trend, per-season figure, remainder (T6)."""
+    """Additive decomposition: centred moving-average trend, per-season figure, remainder."""
     s = monthly_series(spark, data_dir)
     length = s.groupBy(*KEY).agg(F.count(F.lit(1)).alias("m"))
     s = s.join(length, KEY).filter(F.col("m") >= 2 * period)
@@ -83,7 +83,7 @@ def monthly_trip_decomposition(spark: SparkSession, data_dir: str, period: int =
 
 
 def station_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average monthly growth from first to last month and geometric mean of positive months (A14)."""
+    """Average monthly growth from first to last month and geometric mean of positive months."""
     s = monthly_series(spark, data_dir)
     g = s.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("m"),
@@ -102,7 +102,7 @@ def station_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_recent_months(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Trip counts in each station's latest observed calendar months (T3)."""
+    """Trip counts in each station's latest observed calendar months."""
     counts = (
         _starts(spark, data_dir)
         .groupBy("strt_statn", F.trunc("start_ts", "month").alias("month"))
@@ -117,7 +117,7 @@ def station_recent_months(spark: SparkSession, data_dir: str, n: int = 3) -> Dat
 
 
 def periodicity_label(seconds) -> F.Column:
-    """Name of the time scale of a median spacing in seconds (T4)."""
+    """Name of the time scale of a median spacing in seconds."""
     x = F.col(seconds) if isinstance(seconds, str) else seconds
     return (
         F.when(x < 60, "second")
@@ -226,7 +226,7 @@ def _series_arrays(pdf: pd.DataFrame):
 
 
 def station_trend_degree_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out RMSE of trend-plus-season models of degree 1..10 per station, and the best (T7, T9).
+    """Hold-out RMSE of trend-plus-season models of degree 1..10 per station, and the best.
 
     Each station's monthly series (one row per calendar month, whatever the
     trip volume) is fitted in its own grouped task; stations spread over the
@@ -250,7 +250,7 @@ def station_trend_degree_selection(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def station_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve-month forecasts with 80% and 95% intervals from each station's best degree (T8)."""
+    """Twelve-month forecasts with 80% and 95% intervals from each station's best degree."""
     s = monthly_series(spark, data_dir)
     cols = ["strt_statn", "step", "month", "forecast", "lo80", "hi80", "lo95", "hi95"]
 
@@ -286,7 +286,7 @@ def station_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the series jobs, used by the tests.
+# DuckDB statements of the same results for the series jobs, used by the tests.
 
 _STARTS_SQL = f"SELECT * FROM ({_CLEAN}) WHERE start_ts IS NOT NULL AND strt_statn IS NOT NULL"
 
@@ -337,7 +337,7 @@ ARIMA_ORDERS = [(p, q, sp, sq) for p in range(3) for q in range(3) for sp in ran
 
 
 def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive Holt-Winters per station with parameters minimising one-step error, and 12-month forecasts (T10).
+    """Additive Holt-Winters per station with parameters minimising one-step error, and 12-month forecasts.
 
     Series shorter than two full years give no rows.
     """
@@ -365,7 +365,7 @@ def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station, the seasonal ARMA order with the lowest AICc and its 12-month forecast with intervals (T11, T12).
+    """Per station, the seasonal ARMA order with the lowest AICc and its 12-month forecast with intervals.
 
     The search is stationary (no differencing) over p, q <= 2 and one
     seasonal AR and MA lag, with a mean, fitted by Hannan-Rissanen regressions.

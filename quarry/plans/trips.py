@@ -97,7 +97,7 @@ def write_clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def enrich_with_stations(clean: DataFrame, stations: DataFrame) -> DataFrame:
-    """Attach start and end station attributes (J3): two left joins on a small dimension."""
+    """Attach start and end station attributes: two left joins on a small dimension."""
     st = stations.select("id", *STATION_ATTRS)
     start = st.select(
         F.col("id").alias("_sid"), *[F.col(a).alias(f"start_station_{a}") for a in STATION_ATTRS]
@@ -197,7 +197,7 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency(df: DataFrame, col: str) -> DataFrame:
-    """Absolute and relative counts of one column's values, NULL as a value (A5)."""
+    """Absolute and relative counts of one column's values, NULL as a value."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("number_of_trips"))
     return O.share_of_total(counts, "number_of_trips")
 
@@ -297,7 +297,7 @@ def trip_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) stating what the trip jobs return, used by the tests.
+# DuckDB statements of the same results stating what the trip jobs return, used by the tests.
 CLEAN_TRIPS_SQL = r"""
 SELECT seq_id, duration,
   CASE WHEN regexp_full_match(trim(start_date), '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')

@@ -13,7 +13,7 @@ MEASURES = ["temp_c", "feels_like_c", "humidity", "wind_kmh"]
 
 
 def weather_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each town's weather on a full daily calendar, temperature carried forward and interpolated (J10, W5, W6)."""
+    """Each town's weather on a full daily calendar, temperature carried forward and interpolated."""
     w = read_table(spark, data_dir, "weather_daily").distinct()
     cal = S.calendar(w, ["municipal"], "obs_date", "1 day")
     known = w.select("municipal", "obs_date", "temp_c", F.lit(True).alias("in_source"))
@@ -30,7 +30,7 @@ def weather_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_crimes_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outer merge of daily trip and crime counts with filled sums and carried-forward values (J7-J9).
+    """Outer merge of daily trip and crime counts with filled sums and carried-forward values.
 
     Both sides are first reduced to one row per day, so the merge and the
     date-ordered fill run over the calendar, not over trips or incidents.
@@ -59,7 +59,7 @@ def trips_crimes_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weather from one column per measure to one row per measure (P19), NULLs kept."""
+    """Daily weather from one column per measure to one row per measure, NULLs kept."""
     w = read_table(spark, data_dir, "weather_daily").distinct()
     return w.select("obs_date", "municipal", *[F.col(m).cast("double") for m in MEASURES]).unpivot(
         ["obs_date", "municipal"], MEASURES, "measure", "value"

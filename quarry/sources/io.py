@@ -1,4 +1,4 @@
-"""Readers and writers for delimited text, JSON and tables (S1-S8)."""
+"""Readers and writers for delimited text, JSON and tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def read_delimited(
     schema: str | None = None,
     header: bool = True,
 ) -> DataFrame:
-    """Delimited text with a header; comma, semicolon, tab or space separated (S1).
+    """Delimited text with a header; comma, semicolon, tab or space separated.
 
     A declared schema is used when given; otherwise types are inferred.
     """
@@ -29,7 +29,7 @@ def read_delimited(
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
-    """Nested JSON records, such as GeoJSON features (S3)."""
+    """Nested JSON records, such as GeoJSON features."""
     reader = spark.read.option("multiLine", multiline)
     if schema:
         reader = reader.schema(schema)
@@ -37,24 +37,24 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None, multili
 
 
 def from_values(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A literal table (S4)."""
+    """A literal table."""
     return spark.createDataFrame(list(rows), schema)
 
 
 def sequence_table(spark: SparkSession, start: float, stop: float, step: float = 1.0, name: str = "x") -> DataFrame:
-    """A regular grid start, start+step, .. up to stop inclusive (S5)."""
+    """A regular grid start, start+step, .. up to stop inclusive."""
     n = int(round((stop - start) / step)) + 1
     return spark.range(0, n).select((F.lit(start) + F.col("id") * F.lit(step)).alias(name))
 
 
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
-    """Replace a catalog table with the rows of a query (S6)."""
+    """Replace a catalog table with the rows of a query."""
     df.write.mode("overwrite").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
 def insert_select(df: DataFrame, name: str, schema: str) -> DataFrame:
-    """Create a typed table if absent and append a query's rows by column name (S7)."""
+    """Create a typed table if absent and append a query's rows by column name."""
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
@@ -65,5 +65,5 @@ def insert_select(df: DataFrame, name: str, schema: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Rows as delimited text (S8)."""
+    """Rows as delimited text."""
     df.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)

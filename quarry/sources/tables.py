@@ -65,7 +65,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one city table with its declared schema (S2, scan_table).
+    """Read one city table with its declared schema (scan_table).
 
     Tables without a declared layout are read with the schema stored in the files.
     """
