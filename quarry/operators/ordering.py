@@ -63,15 +63,13 @@ def top_n(
     return with_rank(df, value, descending, by, name).filter(F.col(name) <= n)
 
 
-def arg_extreme(
-    df: DataFrame, value: str, col: str, which: str = "min", tie_break: str | None = None
-) -> DataFrame:
-    """The ``value`` at the smallest or largest ``col``, ties to the lowest ``tie_break``."""
-    key = F.struct(F.col(col), F.col(tie_break or value)) if which == "min" else F.struct(
-        F.col(col), -F.col(tie_break or value) if tie_break else F.col(value)
-    )
-    agg = F.min_by if which == "min" else F.max_by
-    return df.agg(agg(F.col(value), key).alias(value))
+def arg_extreme(df: DataFrame, value: str, col: str, which: str = "min", by: Sequence[str] = ()) -> DataFrame:
+    """The ``value`` at the smallest or largest ``col``; ties go to the lowest ``value``."""
+    if which == "min":
+        picked = F.min_by(F.col(value), F.struct(F.col(col), F.col(value)))
+    else:
+        picked = F.min_by(F.col(value), F.struct(-F.col(col), F.col(value)))
+    return df.filter(F.col(col).isNotNull()).groupBy(*by).agg(picked.alias(value))
 
 
 def share_of_total(df: DataFrame, col: str, name: str = "share", by: Sequence[str] = ()) -> DataFrame:

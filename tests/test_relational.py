@@ -62,3 +62,16 @@ def test_summaries_and_ranks(df):
     top = O.top_n(df.filter("v IS NOT NULL"), 1, "v").collect()
     assert len(top) == 2 and all(r.rank == 1 for r in top)
     assert [r.m for r in df.select(C.floor_mod(F.lit(-7), F.lit(2)).alias("m")).limit(1).collect()] == [1]
+
+
+def test_series_slicing(spark):
+    from quarry.operators import series as S
+
+    rows = [("s", dt.date(2007, m, 1), None if m in (1, 12) else float(m)) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "k string, d date, x double")
+    assert S.trim_missing(df, ["x"], ["k"], "d").count() == 10
+    assert S.time_slice(df, "d", "2007-01", "2007-03").count() == 3
+    train, test = S.time_split(df, "d", dt.date(2007, 9, 1))
+    assert train.count() == 9 and test.count() == 3
+    best = O.arg_extreme(df, "d", "x", "max").collect()[0]
+    assert best.d == dt.date(2007, 11, 1)
