@@ -6,9 +6,8 @@ feature domain rather than by the number of trips. Every row of a combination
 shares predictions and weight updates, so boosting on the combinations with
 count-scaled weights equals boosting on the rows.
 
-Trees split ordinal features on bin thresholds and categorical features on the
-best prefix of categories sorted by their weighted positive share (optimal for
-two classes), by weighted Gini impurity.
+Trees split ordinal features on bin thresholds and categorical features as one
+category against the rest, by weighted Gini impurity.
 """
 
 from __future__ import annotations
@@ -27,41 +26,68 @@ def _gini_gain(pos_l, tot_l, pos_r, tot_r):
     return -(imp(pos_l, tot_l) + imp(pos_r, tot_r))
 
 
-def fit_tree(X: np.ndarray, y: np.ndarray, w: np.ndarray, nbins: list[int], categorical: list[bool], depth: int):
+def fit_tree(
+    X: np.ndarray,
+    y: np.ndarray,
+    w: np.ndarray,
+    nbins: list[int],
+    categorical: list[bool],
+    depth: int,
+    rows: np.ndarray | None = None,
+    min_split: int = 20,
+    min_bucket: int = 7,
+    min_gain: float = 0.01,
+):
     """A weighted tree as nested tuples: ('leaf', p) or ('split', f, left_mask, left, right).
 
-    ``left_mask`` is a boolean array over the feature's bins.
+    ``left_mask`` is a boolean array over the feature's bins. ``rows`` counts
+    the rows behind each combination: a node splits only when it holds at
+    least ``min_split`` rows and each child keeps at least ``min_bucket``, and
+    only when the split lowers the weighted Gini impurity by at least ``min_gain``
+    times the root's.
     """
+    rows = np.ones(len(y)) if rows is None else rows
+    t0, p0 = w.sum(), (w * y).sum()
+    root_impurity = 2 * p0 * (1 - p0 / t0) if t0 > 0 else 0.0
 
     def build(idx, d):
         wt = w[idx]
         tot = wt.sum()
         pos = (wt * y[idx]).sum()
         leaf = ("leaf", 1.0 if pos * 2 >= tot else 0.0)
-        if d == 0 or tot <= 0 or pos <= 0 or pos >= tot:
+        n_rows = rows[idx].sum()
+        if d == 0 or tot <= 0 or pos <= 0 or pos >= tot or n_rows < min_split:
             return leaf
         best = None
         for f in range(X.shape[1]):
             b = X[idx, f]
             tb = np.bincount(b, weights=wt, minlength=nbins[f])
             pb = np.bincount(b, weights=wt * y[idx], minlength=nbins[f])
+            rb = np.bincount(b, weights=rows[idx], minlength=nbins[f])
             if categorical[f]:
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    share = np.where(tb > 0, pb / tb, -1.0)
-                order = np.argsort(share, kind="stable")
+                # one category against the rest, so a feature with many thin
+                # categories cannot carve the rows to fit noise
+                ok = (tb > 0) & (tb < tot) & (rb >= min_bucket) & (n_rows - rb >= min_bucket)
+                if not ok.any():
+                    continue
+                gain = np.where(ok, _gini_gain(pb, tb, pos - pb, tot - tb), -np.inf)
+                k = int(np.argmax(gain))
+                chosen = [k]
             else:
-                order = np.arange(nbins[f])
-            ct, cp = np.cumsum(tb[order])[:-1], np.cumsum(pb[order])[:-1]
-            if not len(ct):
-                continue
-            ok = (ct > 0) & (ct < tot)
-            if not ok.any():
-                continue
-            gain = np.where(ok, _gini_gain(cp, ct, pos - cp, tot - ct), -np.inf)
-            k = int(np.argmax(gain))
+                ct, cpos = np.cumsum(tb)[:-1], np.cumsum(pb)[:-1]
+                cr = np.cumsum(rb)[:-1]
+                if not len(ct):
+                    continue
+                ok = (ct > 0) & (ct < tot) & (cr >= min_bucket) & (n_rows - cr >= min_bucket)
+                if not ok.any():
+                    continue
+                gain = np.where(ok, _gini_gain(cpos, ct, pos - cpos, tot - ct), -np.inf)
+                k = int(np.argmax(gain))
+                chosen = list(range(k + 1))
             if best is None or gain[k] > best[0] + 1e-12:
-                best = (gain[k], f, set(order[: k + 1].tolist()))
-        if best is None:
+                best = (gain[k], f, chosen)
+        node_impurity = 2 * pos * (1 - pos / tot)
+        if best is None or node_impurity + best[0] < min_gain * root_impurity:
             return leaf
         _, f, left_bins = best
         mask = np.zeros(nbins[f], dtype=bool)
@@ -102,7 +128,7 @@ def adaboost(X, y, counts, nbins, categorical, depth: int, rounds: int):
     w = counts / counts.sum()
     trees, alphas = [], []
     for _ in range(rounds):
-        tree = fit_tree(X, y, w, nbins, categorical, depth)
+        tree = fit_tree(X, y, w, nbins, categorical, depth, rows=counts)
         miss = predict_tree(tree, X) != y
         err = float((w * miss).sum() / w.sum())
         if err >= 0.5:
