@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.shipping import ship_package
+
 # Column layouts of the raw tables, as the jobs receive them.
 SCHEMAS: dict[str, str] = {
     "trips": (
@@ -69,6 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Tables without a declared layout are read with the schema stored in the files.
     """
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
