@@ -181,11 +181,15 @@ def mask(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
 
 
-def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text`` masked; null text and rows with a null key stay as they are."""
-    found = find_personal_data(docs, key, text).filter(F.size("spans") > 0)
-    spans = found.groupBy(F.col(key).alias("_key")).agg(F.first("spans").alias("_spans"))
-    both = docs.join(spans, F.col(key) == F.col("_key"), "left")
+def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with personal data in ``text`` masked; null texts stay null.
+
+    Spans return to their rows by a digest of the text, so keys may be null or repeat.
+    """
+    marked = docs.withColumn("_mark", F.sha2(F.col(text), 256))
+    found = find_personal_data(marked, "_mark", text).filter(F.size("spans") > 0)
+    spans = found.groupBy(F.col("_mark").alias("_found")).agg(F.first("spans").alias("_spans"))
+    both = marked.join(spans, F.col("_mark") == F.col("_found"), "left")
     masked = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(mask(F.col(text), F.col("_spans")))
     return both.select(*[masked.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 

@@ -174,6 +174,17 @@ def score(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str =
     return rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", least: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = np.array([measures(t) for t in b.column(text).to_pylist()], np.float64).reshape(-1, N_MEASURES)
+            yield b.filter(pa.array(model.score(x) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(key: Column) -> Column:
     """A fixed quarter of the documents that no label is learned from."""
     return F.coalesce(F.crc32(key.cast("string")) % 4 == 2, F.lit(False))
