@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of the export's timestamps: unpadded month/day/year hour:minute:second.
-_US_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+_US_DATETIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,20 +20,15 @@ def _col(c: Column | str) -> Column:
 def parse_us_datetime(text: Column | str) -> Column:
     """Parse ``M/d/yyyy H:mm:ss`` wall-clock text into ``timestamp_ntz``.
 
-    The parts are pulled out with a regular expression and assembled with
+    The text is matched once and cut once, and the parts are assembled with
     ``try_make_timestamp_ntz``, so the result never depends on the session time
-    zone (no daylight-saving shift) and any other text gives NULL.
+    zone (no daylight-saving shift). Any other text, one with spaces around it
+    or a second 60 included, gives NULL.
     """
-    s = F.trim(_col(text))
-    ok = s.rlike(_US_DATETIME)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _US_DATETIME, i).cast("int")
-
-    ts = F.try_make_timestamp_ntz(
-        part(3), part(1), part(2), part(4), part(5), part(6).cast("decimal(8,6)")
-    )
-    return F.when(ok, ts)
+    s = _col(text)
+    parts = F.split(F.when(s.rlike(_US_DATETIME), s), "[/ :]")
+    month, day, year, hour, minute, second = (parts[k].cast("int") for k in range(6))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -47,21 +42,6 @@ def blank_to_null(text: Column | str) -> Column:
     return F.when(~is_blank(c), c)
 
 
-def floor_div(a: Column | str, b: Column | str) -> Column:
-    """Integer division rounding toward minus infinity; NULL on a zero divisor."""
-    return F.floor(F.try_divide(_col(a), _col(b)))
-
-
-def floor_mod(a: Column | str, b: Column | str) -> Column:
-    """Remainder with the divisor's sign: ``a - b*floor(a/b)``."""
-    return _col(a) - _col(b) * floor_div(a, b)
-
-
-def near(a: Column | str, b: Column | str, tol: float = 1.5e-8) -> Column:
-    """Float equality within a tolerance."""
-    return F.abs(_col(a) - _col(b)) < F.lit(tol)
-
-
 def weekday(ts: Column | str) -> Column:
     """Day of week, 1 for Sunday through 7 for Saturday."""
     return F.dayofweek(_col(ts))
@@ -108,19 +88,3 @@ def season_label(ts: Column | str) -> Column:
 def strip_part_suffix(name: Column | str) -> Column:
     """Remove a trailing ``_<digits>`` part suffix from a polygon part name."""
     return F.regexp_replace(_col(name), r"_\d+$", "")
-
-
-def extract_first(text: Column | str, pattern: str) -> Column:
-    """First regex match, NULL when there is none."""
-    return F.regexp_substr(_col(text), F.lit(pattern))
-
-
-def normalize_name(text: Column | str) -> Column:
-    """Split a name on capitals and digit runs and join the lower-cased words with ``_``.
-
-    ``MSSubClass`` becomes ``ms_sub_class``; all-lowercase words are kept.
-    """
-    words = F.regexp_extract_all(
-        _col(text), F.lit(r"([A-Z]+(?![a-z])|[A-Z][a-z]*|[a-z]+|[0-9]+)"), F.lit(1)
-    )
-    return F.lower(F.array_join(words, "_"))

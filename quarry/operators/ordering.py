@@ -20,23 +20,6 @@ def _cols(cols: Sequence[str | Column] | str | Column) -> list:
     return list(cols)
 
 
-def arrange(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Multi-key sort, NULLs last in either direction. keys: (column, descending)."""
-    return df.orderBy(
-        *[F.col(k).desc_nulls_last() if desc else F.col(k).asc_nulls_last() for k, desc in keys]
-    )
-
-
-def missing_first(df: DataFrame, col: str, order_by: Sequence[str]) -> DataFrame:
-    """Rows with NULL ``col`` first; the rest keep the given order."""
-    return df.orderBy(F.col(col).isNotNull(), *[F.col(c).asc_nulls_last() for c in order_by])
-
-
-def take_rows(df: DataFrame, n: int, order_by: Sequence[tuple[str, bool]]) -> DataFrame:
-    """First ``n`` rows by an order; planned as TakeOrderedAndProject."""
-    return arrange(df, order_by).limit(n)
-
-
 def with_rank(
     df: DataFrame,
     value: str | Column,
@@ -63,15 +46,6 @@ def top_n(
     return with_rank(df, value, descending, by, name).filter(F.col(name) <= n)
 
 
-def arg_extreme(df: DataFrame, value: str, col: str, which: str = "min", by: Sequence[str] = ()) -> DataFrame:
-    """The ``value`` at the smallest or largest ``col``; ties go to the lowest ``value``."""
-    if which == "min":
-        picked = F.min_by(F.col(value), F.struct(F.col(col), F.col(value)))
-    else:
-        picked = F.min_by(F.col(value), F.struct(-F.col(col), F.col(value)))
-    return df.filter(F.col(col).isNotNull()).groupBy(*by).agg(picked.alias(value))
-
-
 def share_of_total(df: DataFrame, col: str, name: str = "share", by: Sequence[str] = ()) -> DataFrame:
     """``col`` divided by its total over the table or ``by`` groups.
 

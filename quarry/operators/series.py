@@ -60,57 +60,3 @@ def centred_moving_average(col: str, keys: Sequence[str], time: str, period: int
     s = F.sum(col).over(w.rowsBetween(-half, half))
     first, last = F.lag(col, half).over(w), F.lead(col, half).over(w)
     return F.when(first.isNotNull() & last.isNotNull(), (s - 0.5 * (first + last)) / period)
-
-
-def cumulative(col: str, keys: Sequence[str], time: str, fn: str = "sum") -> Column:
-    """Running sum or mean within each series."""
-    w = _w(keys, time).rowsBetween(Window.unboundedPreceding, 0)
-    return (F.sum(col) if fn == "sum" else F.avg(col)).over(w)
-
-
-def trim_missing(df: DataFrame, cols: Sequence[str], keys: Sequence[str], time: str) -> DataFrame:
-    """Drop leading and trailing rows of each series where any of ``cols`` is NULL (``na.trim``)."""
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & F.col(c).isNotNull()
-    bounds = df.filter(complete).groupBy(*keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    if keys:
-        joined = df.join(bounds, list(keys))
-    else:
-        one = bounds.select(F.struct("_first", "_last").alias("b")).scalar()
-        joined = df.select("*", one.getField("_first").alias("_first"), one.getField("_last").alias("_last"))
-    return joined.filter(F.col(time).between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
-
-
-def time_slice(df: DataFrame, time: str, start: str | None = None, end: str | None = None, at=None) -> DataFrame:
-    """Rows in an inclusive range of whole periods, or at listed times.
-
-    ``start`` and ``end`` are dates or partial dates (``2007``, ``2007-03``); the
-    filter is a half-open range on the raw column, so it reaches the scan.
-    """
-    def lower(p: str) -> str:
-        parts = p.split("-")
-        return "-".join(parts + ["01"] * (3 - len(parts)))
-
-    def upper(p: str) -> Column:
-        parts = p.split("-")
-        first = F.lit(lower(p)).cast("date")
-        if len(parts) == 1:
-            return F.add_months(first, 12)
-        if len(parts) == 2:
-            return F.add_months(first, 1)
-        return F.date_add(first, 1)
-
-    cond = F.lit(True)
-    if start:
-        cond = cond & (F.col(time) >= F.lit(lower(start)).cast(df.schema[time].dataType))
-    if end:
-        cond = cond & (F.col(time) < upper(end).cast(df.schema[time].dataType))
-    if at is not None:
-        cond = cond & F.col(time).isin(list(at))
-    return df.filter(cond)
-
-
-def time_split(df: DataFrame, time: str, cutoff) -> tuple[DataFrame, DataFrame]:
-    """Training rows up to and including ``cutoff`` and test rows after it."""
-    return df.filter(F.col(time) <= F.lit(cutoff)), df.filter(F.col(time) > F.lit(cutoff))

@@ -387,3 +387,137 @@ RENTAL_WAREHOUSE_KEY_CHECK_SQL = " UNION ALL ".join(
         for t, c, rt, rc in FOREIGN_KEYS
     ]
 )
+
+
+def film_companions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The films most often rented by the renters of each film.
+
+    Renters and films are reduced to distinct pairs first, so a renter adds at
+    most one row for two films of the catalogue, and counts are added up before
+    they move.
+    """
+    copies = read_table(spark, data_dir, "inventory").select("inventory_id", "film_id")
+    seen = read_table(spark, data_dir, "rentals").select("customer_id", "inventory_id").join(copies, "inventory_id")
+    seen = seen.select("customer_id", "film_id").distinct()
+    other = seen.withColumnRenamed("film_id", "other_film_id")
+    shared = (
+        seen.join(other, "customer_id")
+        .filter("film_id != other_film_id")
+        .groupBy("film_id", "other_film_id")
+        .agg(F.count("*").alias("shared_renters"))
+    )
+    order = Window.partitionBy("film_id").orderBy(F.desc("shared_renters"), "other_film_id")
+    best = shared.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    renters = seen.groupBy("film_id").agg(F.count("*").alias("film_renters"))
+    return best.join(renters, "film_id").select(
+        "film_id",
+        "other_film_id",
+        "film_renters",
+        "shared_renters",
+        (F.col("shared_renters") / F.col("film_renters")).alias("share"),
+        "rank",
+    )
+
+
+RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
+
+
+def film_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, stock, rentals and revenue per rating, in the declared order of ratings.
+
+    Levels without films are listed with zeros; films of an undeclared rating share one row without a level.
+    """
+    level = F.array_position(F.array(*[F.lit(r) for r in RATINGS]), F.col("rating"))
+    films = read_table(spark, data_dir, "films").select(
+        "film_id", "replacement_cost", F.when(level > 0, level).cast("int").alias("level")
+    )
+    copies = read_table(spark, data_dir, "inventory").select("inventory_id", "film_id").join(films, "film_id")
+    rented = read_table(spark, data_dir, "rentals").select("rental_id", "inventory_id").join(copies, "inventory_id")
+    paid = read_table(spark, data_dir, "payments").select("rental_id", "amount").join(rented, "rental_id")
+    count, money = F.count("*"), lambda c: F.sum(c).cast(MONEY)
+    declared = spark.createDataFrame(list(enumerate(RATINGS, 1)), "level int, rating string")
+    out = films.groupBy("level").agg(count.alias("films")).join(declared, "level", "full")
+    for part in (
+        copies.groupBy("level").agg(count.alias("copies"), money("replacement_cost").alias("stock_value")),
+        rented.groupBy("level").agg(count.alias("rentals")),
+        paid.groupBy("level").agg(money("amount").alias("revenue")),
+    ):
+        part = part.withColumnRenamed("level", "_level")
+        out = out.join(part, F.col("level").eqNullSafe(F.col("_level")), "left").drop("_level")
+    known = {c: F.coalesce(c, F.lit(0)) for c in ("films", "copies", "rentals")}
+    known |= {c: F.coalesce(c, F.lit(0).cast(MONEY)) for c in ("stock_value", "revenue")}
+    out = out.withColumns(known)
+    all_stock = F.sum(F.col("stock_value").cast("double")).over(Window.partitionBy())  # six rows at most
+    return out.select(
+        "level",
+        "rating",
+        "films",
+        "copies",
+        "stock_value",
+        F.try_divide(100 * F.col("stock_value").cast("double"), all_stock).alias("stock_pct"),
+        "rentals",
+        "revenue",
+    )
+
+
+def renter_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the renters of each starting month who rent in each later month."""
+    months = (
+        read_table(spark, data_dir, "rentals")
+        .select("customer_id", F.trunc(F.to_date("rental_date"), "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    active = months.join(first, "customer_id").groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    last = months.agg(F.max("month").alias("last"))
+    step = F.expr("interval 1 month")
+    grid = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort", "cohort_size", F.explode(F.sequence("cohort", "last", step)).alias("month")
+    )
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort",
+        F.months_between("month", "cohort").cast("int").alias("months_later"),
+        "cohort_size",
+        F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("share"),
+    )
+
+
+FILM_COMPANIONS_SQL = """
+WITH seen AS (SELECT DISTINCT customer_id, film_id FROM rentals JOIN inventory USING (inventory_id)),
+shared AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS shared_renters
+  FROM seen a JOIN seen b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY film_id ORDER BY shared_renters DESC, other_film_id) AS INT) AS rank
+  FROM shared)
+SELECT film_id, other_film_id, film_renters, shared_renters, shared_renters / film_renters AS share, rank
+FROM ranked JOIN (SELECT film_id, count(*) AS film_renters FROM seen GROUP BY 1) USING (film_id) WHERE rank <= 5
+"""
+
+FILM_RATING_REPORT_SQL = """
+WITH levels(level, rating) AS (VALUES (1, 'G'), (2, 'PG'), (3, 'PG-13'), (4, 'R'), (5, 'NC-17')),
+f AS (SELECT film_id, replacement_cost, level FROM films LEFT JOIN levels USING (rating)),
+c AS (SELECT inventory_id, level, replacement_cost FROM inventory JOIN f USING (film_id)),
+r AS (SELECT rental_id, level FROM rentals JOIN c USING (inventory_id)),
+p AS (SELECT amount, level FROM payments JOIN r USING (rental_id)),
+rows_ AS (SELECT level, rating FROM levels UNION SELECT NULL, NULL FROM f WHERE level IS NULL),
+t AS (SELECT level, rating,
+  (SELECT count(*) FROM f WHERE f.level IS NOT DISTINCT FROM x.level) AS films,
+  (SELECT count(*) FROM c WHERE c.level IS NOT DISTINCT FROM x.level) AS copies,
+  coalesce((SELECT sum(replacement_cost) FROM c WHERE c.level IS NOT DISTINCT FROM x.level), 0) AS stock_value,
+  (SELECT count(*) FROM r WHERE r.level IS NOT DISTINCT FROM x.level) AS rentals,
+  coalesce((SELECT sum(amount) FROM p WHERE p.level IS NOT DISTINCT FROM x.level), 0) AS revenue FROM rows_ x)
+SELECT level, rating, films, copies, stock_value,
+       100 * stock_value::DOUBLE / nullif(sum(stock_value::DOUBLE) OVER (), 0) AS stock_pct, rentals, revenue FROM t
+"""
+
+RENTER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', rental_date)::DATE AS month FROM rentals),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT cohort, cohort_size, unnest(generate_series(cohort, (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month FROM s),
+a AS (SELECT cohort, month, count(*) AS active FROM m JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INT) AS months_later, cohort_size,
+       coalesce(active, 0) AS active, coalesce(active, 0) / cohort_size AS share
+FROM g LEFT JOIN a USING (cohort, month)
+"""

@@ -59,7 +59,7 @@ def clean_columns(raw: DataFrame) -> DataFrame:
 
 def clean_trips(raw: DataFrame) -> DataFrame:
     """The clean trip table: distinct records with duration 0 or more, parsed and trimmed."""
-    return clean_columns(distinct_records(raw).filter(F.col("duration") >= 0))
+    return clean_columns(distinct_records(raw.filter(F.col("duration") >= 0)))
 
 
 def load_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +83,18 @@ def write_clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean the raw export, write the clean trip table and return it read back.
 
     The numbers of start and end texts that failed to parse are gathered while
-    the table is written (a Spark ``Observation``, no extra pass) and logged.
+    the table is written (a Spark ``Observation``, no extra pass), logged, and
+    stored as one JSON row in a folder beside the table, its name ending in
+    ``-unparsed``.
     """
     raw = read_table(spark, data_dir, "trips")
-    kept = distinct_records(raw).filter(F.col("duration") >= 0)
+    kept = distinct_records(raw.filter(F.col("duration") >= 0))
     obs = Observation("trip_parse")
     observed = kept.observe(obs, *unparsed_counts(kept))
     path = out_dir or fresh_dir(spark, "clean_trips")
     clean_columns(observed).write.mode("errorifexists").parquet(path)
     report = obs.get
+    spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{path.rstrip('/')}-unparsed")
     log.info("clean trips written to %s; unparsed texts: %s", path, report)
     return spark.read.parquet(path)
 
@@ -300,11 +303,11 @@ def trip_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # DuckDB statements of the same results stating what the trip jobs return, used by the tests.
 CLEAN_TRIPS_SQL = r"""
 SELECT seq_id, duration,
-  CASE WHEN regexp_full_match(trim(start_date), '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
-       THEN try_strptime(trim(start_date), '%m/%d/%Y %H:%M:%S') END AS start_ts,
+  CASE WHEN regexp_full_match(start_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d')
+       THEN try_strptime(start_date, '%m/%d/%Y %H:%M:%S') END AS start_ts,
   strt_statn,
-  CASE WHEN regexp_full_match(trim(end_date), '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
-       THEN try_strptime(trim(end_date), '%m/%d/%Y %H:%M:%S') END AS end_ts,
+  CASE WHEN regexp_full_match(end_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d')
+       THEN try_strptime(end_date, '%m/%d/%Y %H:%M:%S') END AS end_ts,
   end_statn, subsc_type,
   regexp_replace(zip_code, '^''', '') AS zip_code,
   birth_date AS birth_year,
@@ -434,10 +437,10 @@ FROM ({CLEAN_TRIPS_SQL}) WHERE strt_statn IS NOT NULL AND end_statn IS NOT NULL
 TRIP_QUARANTINE_SQL = r"""
 WITH t AS (SELECT DISTINCT * FROM trips),
 p AS (SELECT *,
-  CASE WHEN regexp_full_match(trim(start_date), '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
-       THEN try_strptime(trim(start_date), '%m/%d/%Y %H:%M:%S') END AS s_ts,
-  CASE WHEN regexp_full_match(trim(end_date), '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
-       THEN try_strptime(trim(end_date), '%m/%d/%Y %H:%M:%S') END AS e_ts FROM t)
+  CASE WHEN regexp_full_match(start_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d')
+       THEN try_strptime(start_date, '%m/%d/%Y %H:%M:%S') END AS s_ts,
+  CASE WHEN regexp_full_match(end_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d')
+       THEN try_strptime(end_date, '%m/%d/%Y %H:%M:%S') END AS e_ts FROM t)
 SELECT seq_id, 'start_unparsed' AS rule FROM p WHERE s_ts IS NULL
 UNION ALL SELECT seq_id, 'end_unparsed' FROM p WHERE e_ts IS NULL
 UNION ALL SELECT seq_id, 'negative_duration' FROM p WHERE duration < 0
@@ -448,3 +451,80 @@ UNION ALL SELECT seq_id, 'end_station_missing' FROM p WHERE end_statn IS NULL
 UNION ALL SELECT seq_id, 'end_station_unknown' FROM p
   WHERE end_statn IS NOT NULL AND end_statn NOT IN (SELECT id FROM stations)
 """
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of a bike between two of its trips: the next trip starts elsewhere than the last one ended.
+
+    One row per trip that starts away from the end station of the bike's previous
+    trip, both stations known.
+    """
+    raw = read_table(spark, data_dir, "trips").filter("duration >= 0 and bike_nr is not null")
+    t = distinct_records(raw).select(
+        "seq_id",
+        "bike_nr",
+        "strt_statn",
+        "end_statn",
+        C.parse_us_datetime("start_date").alias("found_at"),
+        C.parse_us_datetime("end_date").alias("end_ts"),
+    )
+    w = Window.partitionBy("bike_nr").orderBy("found_at", "seq_id")
+    moved = t.filter("found_at is not null").select(
+        "seq_id",
+        "bike_nr",
+        F.lag("end_statn").over(w).alias("from_station"),
+        F.col("strt_statn").alias("to_station"),
+        F.lag("end_ts").over(w).alias("left_at"),
+        "found_at",
+    )
+    return moved.filter("from_station != to_station")
+
+
+WEEKDAYS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
+
+
+def station_weekday_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals minus departures per station and weekday, one column per weekday.
+
+    Trips are reduced to one row per station and weekday before the stations' names are joined.
+    """
+    t = load_clean_trips(spark, data_dir)
+    sides = t.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("end_statn").alias("id"), C.weekday("end_ts").alias("day"), F.lit(1).alias("bikes")),
+                F.struct(F.col("strt_statn").alias("id"), C.weekday("start_ts").alias("day"), F.lit(-1).alias("bikes")),
+            )
+        ).alias("side")
+    ).select("side.*").filter("id is not null and day is not null")
+    days = [
+        F.coalesce(F.sum(F.when(F.col("day") == k, F.col("bikes"))), F.lit(0)).cast("bigint").alias(name)
+        for k, name in enumerate(WEEKDAYS, 1)
+    ]
+    sums = sides.groupBy("id").agg(*days, F.sum("bikes").cast("bigint").alias("total"))
+    names = read_table(spark, data_dir, "stations").select("id", "station")
+    return sums.join(names, "id", "left").select("id", "station", *WEEKDAYS, "total")
+
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}),
+bikes AS (SELECT DISTINCT seq_id, bike_nr FROM trips WHERE bike_nr IS NOT NULL),
+moved AS (
+  SELECT seq_id, bike_nr, lag(end_statn) OVER w AS from_station, strt_statn AS to_station,
+         lag(end_ts) OVER w AS left_at, start_ts AS found_at
+  FROM clean JOIN bikes USING (seq_id) WHERE start_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY bike_nr ORDER BY start_ts, seq_id))
+SELECT * FROM moved WHERE from_station <> to_station
+"""
+
+STATION_WEEKDAY_BALANCE_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}),
+sides AS (
+  SELECT end_statn AS id, dayofweek(end_ts) AS day, 1 AS bikes FROM clean
+  UNION ALL SELECT strt_statn, dayofweek(start_ts), -1 FROM clean)
+SELECT s.id, any_value(station) AS station,
+       {", ".join(f"CAST(coalesce(sum(bikes) FILTER (day = {k}), 0) AS BIGINT) AS {d}" for k, d in enumerate(WEEKDAYS))},
+       CAST(sum(bikes) AS BIGINT) AS total
+FROM sides s LEFT JOIN stations t ON s.id = t.id
+WHERE s.id IS NOT NULL AND day IS NOT NULL GROUP BY s.id
+"""

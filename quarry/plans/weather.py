@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import series as S
@@ -102,3 +102,40 @@ UNION ALL SELECT obs_date, municipal, 'feels_like_c', feels_like_c FROM w
 UNION ALL SELECT obs_date, municipal, 'humidity', humidity FROM w
 UNION ALL SELECT obs_date, municipal, 'wind_kmh', wind_kmh FROM w
 """
+
+
+def weather_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill single missing days of each measure from the next day; longer gaps stay missing.
+
+    ``filled`` counts the measures repaired on a day and ``missing`` those still unknown.
+    """
+    w = read_table(spark, data_dir, "weather_daily").dropDuplicates(["municipal", "obs_date"])
+    days = S.calendar(w, ["municipal"], "obs_date", "1 day").join(w, ["municipal", "obs_date"], "left")
+    order = Window.partitionBy("municipal").orderBy("obs_date")
+
+    def single(c: str) -> Column:
+        before = F.lag(F.col(c).isNull(), 1, False).over(order)
+        return F.col(c).isNull() & ~before & F.lead(c).over(order).isNotNull()
+
+    count = lambda flags: sum((f.cast("int") for f in flags), F.lit(0)).cast("int")
+    days = days.withColumns({f"_{c}": F.when(single(c), F.lead(c).over(order)) for c in MEASURES})
+    return days.select(
+        "municipal",
+        "obs_date",
+        *[F.coalesce(c, f"_{c}").alias(c) for c in MEASURES],
+        count([F.col(f"_{c}").isNotNull() for c in MEASURES]).alias("filled"),
+        count([F.coalesce(c, f"_{c}").isNull() for c in MEASURES]).alias("missing"),
+    )
+
+
+WEATHER_GAP_REPAIR_SQL = f"""
+WITH w AS (SELECT DISTINCT municipal, obs_date, {", ".join(MEASURES)} FROM weather_daily),
+d AS (SELECT municipal, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date FROM w GROUP BY 1),
+f AS (SELECT d.*, {", ".join(MEASURES)} FROM d LEFT JOIN w USING (municipal, obs_date)),
+r AS (SELECT municipal, obs_date, {", ".join(f"{c} AS {c}_0, CASE WHEN {c} IS NULL AND (lag(obs_date) OVER o IS NULL OR lag({c}) OVER o IS NOT NULL) THEN lead({c}) OVER o ELSE {c} END AS {c}" for c in MEASURES)}
+  FROM f WINDOW o AS (PARTITION BY municipal ORDER BY obs_date))
+SELECT municipal, obs_date, {", ".join(MEASURES)},
+       CAST({" + ".join(f"({c}_0 IS NULL AND {c} IS NOT NULL)::INT" for c in MEASURES)} AS INT) AS filled,
+       CAST({" + ".join(f"({c} IS NULL)::INT" for c in MEASURES)} AS INT) AS missing
+FROM r
+"""

@@ -1,69 +1,67 @@
-"""Readers and writers for delimited text, JSON and tables."""
+"""Load delivered files into typed tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import SCHEMAS
+from quarry.sources.workspace import fresh_dir
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    encoding: str = "UTF-8",
-    na: str | None = None,
-    schema: str | None = None,
-    header: bool = True,
-) -> DataFrame:
-    """Delimited text with a header; comma, semicolon, tab or space separated.
+# Text columns come back unchanged under these options: nothing is trimmed, a quote is doubled
+# inside quotes, and line breaks may stand inside them. A field without anything, not even quotes,
+# is read as the null value; as no text holds that one, empty text in quotes stays empty text.
+DELIMITED = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\0",
+    "emptyValue": "",
+    "encoding": "UTF-8",
+}
 
-    A declared schema is used when given; otherwise types are inferred.
-    """
-    reader = spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
-    if na is not None:
-        reader = reader.option("nullValue", na)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def read_json(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
-    """Nested JSON records, such as GeoJSON features."""
-    reader = spark.read.option("multiLine", multiline)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def from_values(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A literal table."""
-    return spark.createDataFrame(list(rows), schema)
+RING = "array<array<double>>"
 
 
-def sequence_table(spark: SparkSession, start: float, stop: float, step: float = 1.0, name: str = "x") -> DataFrame:
-    """A regular grid start, start+step, .. up to stop inclusive."""
-    n = int(round((stop - start) / step)) + 1
-    return spark.range(0, n).select((F.lit(start) + F.col("id") * F.lit(step)).alias(name))
+def store_rows(rows: DataFrame, label: str) -> DataFrame:
+    """Create an empty typed table for this run, append the rows and return it.
 
+    Every run has a table of its own under the shared folder, so loading again never doubles rows.
+    """
+    spark = rows.sparkSession
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(name, path=fresh_dir(spark, label), source="parquet", schema=rows.schema)
+    rows.write.insertInto(name)
+    return spark.table(name)
 
-def create_table_as(df: DataFrame, name: str) -> DataFrame:
-    """Replace a catalog table with the rows of a query."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
 
+def load_trip_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The delimited trip export as a typed table, with every value as delivered."""
+    rows = spark.read.options(**DELIMITED, sep=sep, mode="FAILFAST", enforceSchema=False).schema(SCHEMAS["trips"]).csv(path)
+    return store_rows(rows, "trip_export")
 
-def insert_select(df: DataFrame, name: str, schema: str) -> DataFrame:
-    """Create a typed table if absent and append a query's rows by column name."""
-    spark = df.sparkSession
-    if "." in name:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet")
-    target = spark.table(name)
-    df.select(*[F.col(c).cast(t) for c, t in target.dtypes]).write.insertInto(name)
-    return spark.table(name)
 
+def load_neighborhood_files(spark: SparkSession, path: str) -> DataFrame:
+    """Neighbourhood shapes from GeoJSON features, one to a line, as a table with nested coordinates.
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Rows as delimited text."""
-    df.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+    ``polygons`` lists polygons of rings of points; it is null for other shapes
+    and where coordinates are missing or can't be read.
+    """
+    declared = (
+        "feature_id INT, properties STRUCT<name: STRING, acres: DOUBLE>, geometry STRUCT<type: STRING, coordinates: STRING>"
+    )
+    read = spark.read.schema(declared).json(path)
+    shape = F.col("geometry.coordinates")
+    one, many = F.from_json(shape, f"array<{RING}>"), F.from_json(shape, f"array<array<{RING}>>")
+    polygons = F.when((F.col("geometry.type") == "Polygon") & one.isNotNull(), F.array(one)).when(
+        F.col("geometry.type") == "MultiPolygon", many
+    )
+    rows = read.select(
+        "feature_id", "properties.name", "properties.acres", F.col("geometry.type").alias("geometry_type"), polygons.alias("polygons")
+    )
+    return store_rows(rows, "neighborhood_shapes")
