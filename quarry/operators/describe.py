@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.workspace import fresh_dir
+
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as a scalar subquery.
@@ -32,16 +34,10 @@ def _join_groups(df: DataFrame, other: DataFrame, by: Sequence[str], how: str =
     return df.join(other, list(by), how) if by else attach_scalars(df, other)
 
 
-def value_counts(
-    df: DataFrame, value: str | Column, by: Sequence[str] = (), buckets: int = 256
-) -> DataFrame:
+def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-null values per group with ``cnt``, ``lo``/``hi`` 0-based positions and ``n``.
 
     A value occupies sorted positions ``lo .. hi`` (inclusive) of its group.
-    Positions come from a two-level running count, so no task ever sorts a
-    whole large group: approximate splits cut a large group's distinct values
-    into about ``buckets`` ranges, range totals give each range its offset, and
-    a running count inside each (group, range) finishes the positions exactly.
     """
     v = F.col(value) if isinstance(value, str) else value
     by = list(by)
@@ -51,41 +47,29 @@ def value_counts(
         .groupBy(*by, "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    return value_counts_of(vc, by, buckets)
+    return value_counts_of(vc, by)
 
 
-def value_counts_of(
-    vc: DataFrame, by: Sequence[str], buckets: int = 256, split_above: int = 50_000
-) -> DataFrame:
+def value_counts_of(vc: DataFrame, by: Sequence[str]) -> DataFrame:
     """Positions for a table of distinct ``value`` rows with counts ``cnt`` per group.
 
-    Groups with more than ``split_above`` distinct values are cut into about
-    ``buckets`` value ranges by approximate splits, so their running count runs
-    in many window partitions; smaller groups are one range each.
+    The rows are dealt in ranges of group and value, as many as the session has
+    shuffle partitions for data of their size, and stored once. A group's
+    positions are the totals of its earlier ranges plus a running count inside
+    each range, so no task takes a whole large group, and everything read off
+    the result starts from the stored counts.
     """
     by = list(by)
-    sizes = vc.groupBy(*by).agg(F.count(F.lit(1)).alias("_nd"))
-    big = vc.join(sizes.filter(F.col("_nd") > split_above), by, "left_semi") if by else vc.join(
-        sizes.filter(F.col("_nd") > split_above), how="left_semi"
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = big.groupBy(*by).agg(F.percentile_approx("value", probs, 4 * buckets).alias("_splits"))
-    if by:
-        tagged = vc.join(splits, by, "left")
-    else:
-        tagged = attach_scalars(vc, splits.select(F.first("_splits").alias("_splits")))
-    tagged = tagged.withColumn(
-        "_b",
-        F.coalesce(
-            F.aggregate("_splits", F.lit(0), lambda acc, s: acc + (s < F.col("value")).cast("int")), F.lit(0)
-        ),
-    ).drop("_splits")
-    totals = tagged.groupBy(*by, "_b").agg(F.sum("cnt").alias("_bcnt"))
+    spark = vc.sparkSession
+    path = fresh_dir(spark, "value-counts")
+    vc.repartitionByRange(*by, "value").withColumn("_b", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    totals = stored.groupBy(*by, "_b").agg(F.sum("cnt").alias("_bcnt"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     totals = totals.withColumn("_off", F.sum("_bcnt").over(before) - F.col("_bcnt")).withColumn(
         "n", F.sum("_bcnt").over(Window.partitionBy(*by))
     )
-    placed = tagged.join(totals.drop("_bcnt"), [*by, "_b"])
+    placed = stored.join(totals.drop("_bcnt"), [*by, "_b"])
     run = Window.partitionBy(*by, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
         placed.withColumn("hi", F.col("_off") + F.sum("cnt").over(run) - 1)
@@ -95,14 +79,14 @@ def value_counts_of(
 
 
 def weighted_value_counts(
-    df: DataFrame, value: str, weight: str, by: Sequence[str] = (), buckets: int = 256
+    df: DataFrame, value: str, weight: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``value_counts`` for rows that already carry a count column ``weight``."""
     by = list(by)
     vc = df.groupBy(*by, F.col(value).cast("double").alias("value")).agg(
         F.sum(weight).alias("cnt")
     )
-    return value_counts_of(vc, by, buckets)
+    return value_counts_of(vc, by)
 
 
 def _at_position(pos: Column) -> Column:
@@ -150,52 +134,46 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.
     Skew and kurtosis use the population moments corrected as
     ``skew*((n-1)/n)^1.5`` and ``(kurt+3)*(1-1/n)^2-3``.
     """
-    x = F.col(value).cast("double")
-    base = df.select(*by, x.alias("x")).filter(F.col("x").isNotNull())
-    moments = base.groupBy(*by).agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-        F.skewness("x").alias("_g1"),
-        F.kurtosis("x").alias("_g2"),
-    )
-    vc = value_counts(base, "x", by)
-    med = quantiles_from_counts(vc, by, {"median": 0.5}).drop("n")
-    # trimmed mean: keep sorted positions g .. n-1-g with g = floor(trim*n)
-    g = F.floor(F.lit(trim) * F.col("n"))
-    keep_lo, keep_hi = g, F.col("n") - 1 - g
-    overlap = F.greatest(
-        F.lit(0), F.least(F.col("hi"), keep_hi) - F.greatest(F.col("lo"), keep_lo) + 1
-    )
-    trimmed = vc.groupBy(*by).agg(
-        (F.sum(F.col("value") * overlap) / F.sum(overlap)).alias("trimmed")
-    )
-    # MAD: median of |x - median| from the value counts, scaled by 1.4826
-    dev = _join_groups(vc, med, by).select(*by, F.abs(F.col("value") - F.col("median")).alias("d"), "cnt")
-    dev_counts = weighted_value_counts(dev, "d", "cnt", by)
-    mad = quantiles_from_counts(dev_counts, by, {"mad": 0.5}).select(
+    by = list(by)
+    vc = value_counts(df, value, by)
+    # Trimmed mean: keep sorted positions g .. n-1-g with g = floor(trim*n).
+    n, x, cnt = F.col("n"), F.col("value"), F.col("cnt")
+    g = F.floor(F.lit(trim) * n)
+    kept = F.greatest(F.lit(0), F.least(F.col("hi"), n - 1 - g) - F.greatest(F.col("lo"), g) + 1)
+    middle = (_at_position(F.floor((n - 1) / 2)) + _at_position(F.ceil((n - 1) / 2))) / 2
+    stats = vc.groupBy(*by).agg(
+        F.first("n").alias("n"),
+        (F.sum(x * cnt) / F.sum("cnt")).alias("mean"),
+        middle.alias("median"),
+        F.try_divide(F.sum(x * kept), F.sum(kept)).alias("trimmed"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    centred = _join_groups(vc.drop("n"), stats, by)
+    off = x - F.col("mean")
+    powers = centred.groupBy(*by).agg(*[(F.sum(F.pow(off, k) * cnt) / F.sum("cnt")).alias(f"m{k}") for k in (2, 3, 4)])
+    # MAD: median of |x - median|, scaled by 1.4826.
+    dev = centred.select(*by, F.abs(x - F.col("median")).alias("d"), "cnt")
+    mad = quantiles_from_counts(weighted_value_counts(dev, "d", "cnt", by), by, {"mad": 0.5}).select(
         *by, (F.col("mad") * 1.4826).alias("mad")
     )
-    joined = moments
-    for part in (med, trimmed, mad):
-        joined = _join_groups(joined, part, by, "left")
+    joined = _join_groups(_join_groups(stats, powers, by), mad, by)
     n = F.col("n").cast("double")
+    sd = F.sqrt(F.try_divide(F.col("m2") * n, n - 1))
     return joined.select(
         *by,
         "n",
         "mean",
-        "sd",
+        sd.alias("sd"),
         "median",
         "trimmed",
         "mad",
         "min",
         "max",
         (F.col("max") - F.col("min")).alias("range"),
-        (F.col("_g1") * F.pow((n - 1) / n, 1.5)).alias("skew"),
-        ((F.col("_g2") + 3) * F.pow(1 - 1 / n, 2) - 3).alias("kurtosis"),
-        (F.col("sd") / F.sqrt(n)).alias("se"),
+        (F.try_divide(F.col("m3"), F.pow("m2", F.lit(1.5))) * F.pow((n - 1) / n, 1.5)).alias("skew"),
+        (F.try_divide(F.col("m4"), F.pow("m2", F.lit(2))) * F.pow(1 - 1 / n, 2) - 3).alias("kurtosis"),
+        (sd / F.sqrt(n)).alias("se"),
     )
 
 
@@ -270,10 +248,8 @@ def frequency_distribution(df: DataFrame, value: str) -> DataFrame:
         F.count("x").alias("N"), F.min("x").alias("lo"), F.max("x").alias("hi")
     ).withColumn("k", F.floor(F.log2(F.col("N"))).cast("int") + 1)
     bounds = bounds.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("k"))
-    cls = F.least(
-        F.coalesce(F.floor((F.col("x") - F.col("lo")) / F.col("width")).cast("int"), F.lit(0)) + 1,
-        F.col("k"),
-    )
+    place = F.floor(F.try_divide(F.col("x") - F.col("lo"), F.col("width"))).cast("int") + 1
+    cls = F.when(F.col("x") == F.col("hi"), F.col("k")).otherwise(F.least(place, F.col("k")))
     counts = attach_scalars(base, bounds).select(cls.alias("class")).groupBy("class").agg(
         F.count(F.lit(1)).alias("frequency")
     )
@@ -373,7 +349,7 @@ def gaussian_density(
 ) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid.
 
-    Bandwidth ``0.9*min(sd, IQR/1.34)*n^-0.2``. Values are first collapsed to
+    Bandwidth ``0.9*min(sd, IQR/1.34)*n^-0.2``; where that is 0 the density is NULL. Values are first collapsed to
     distinct values with counts, then joined to the grid (a fixed-size,
     broadcast table), so the work is distinct values x grid points.
     """
@@ -397,7 +373,7 @@ def gaussian_density(
     # grows with distinct values times band width instead of all pairs.
     start = F.col("lo") - cut * F.col("h")
     step = ((F.col("hi") + cut * F.col("h")) - start) / (points - 1)
-    params = bw.select("n", "h", start.alias("start"), step.alias("step"))
+    params = bw.select("n", F.nullif("h", F.lit(0.0)).alias("h"), start.alias("start"), F.nullif(step, F.lit(0.0)).alias("step"))
     band = F.lit(39.0) * F.col("h")
     near = attach_scalars(vc.select("value", "cnt"), params).select(
         "value",
@@ -424,7 +400,7 @@ def gaussian_density(
     out = grid.join(sums, "point", "left")
     return out.select(
         F.col("point").cast("int"),
-        (F.col("start") + (F.col("point") - 1) * F.col("step")).alias("x"),
+        (F.col("start") + (F.col("point") - 1) * F.coalesce("step", F.lit(0.0))).alias("x"),
         (F.coalesce(F.col("s"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"),
     )
 

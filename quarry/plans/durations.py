@@ -180,7 +180,7 @@ def duration_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_quantiles_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles of duration per start station; the hot station is split by value ranges."""
+    """Exact quartiles of duration per start station."""
     t = load_clean_trips(spark, data_dir).filter(F.col("strt_statn").isNotNull())
     q = D.exact_quantiles(t, "duration", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["strt_statn"])
     return q.select("strt_statn", F.col("n").cast("bigint"), "q1", "median", "q3")
@@ -277,13 +277,14 @@ def one_way_anova(df: DataFrame, y: str | F.Column, group: str) -> DataFrame:
     long = tot.select("k", "N", "ssb", "ssw", rows.alias("r")).select(
         "r.*", "k", "N", "ssb", "ssw"
     )
-    f = (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k")))
+    # A single group, or groups of one value each, have no F statistic.
+    f = F.try_divide(F.try_divide(F.col("ssb"), F.col("k") - 1), F.try_divide(F.col("ssw"), F.col("N") - F.col("k")))
     between = F.col("source") == "between"
     return long.select(
         "source",
         "df",
         "sum_sq",
-        (F.col("sum_sq") / F.col("df")).alias("mean_sq"),
+        F.try_divide(F.col("sum_sq"), F.col("df")).alias("mean_sq"),
         F.when(between, f).alias("f_stat"),
         F.when(between, tails.f_upper(f, (F.col("k") - 1).cast("double"), (F.col("N") - F.col("k")).cast("double"))).alias("p_value"),
     )
