@@ -1,10 +1,7 @@
 """AdaBoost.M1 of shallow classification trees on binned features.
 
-Rows reach this module already collapsed to distinct (binned feature vector,
-label) combinations with a row count, so a fit's input is bounded by the
-feature domain rather than by the number of trips. Every row of a combination
-shares predictions and weight updates, so boosting on the combinations with
-count-scaled weights equals boosting on the rows.
+A fit runs in one task over rows whose number the caller bounds. Features are
+small whole numbers: places in a sorted list of values, or codes of categories.
 
 Trees split ordinal features on bin thresholds and categorical features as one
 category against the rest, by weighted Gini impurity.
@@ -38,9 +35,9 @@ def fit_tree(
     min_bucket: int = 7,
     min_gain: float = 0.01,
 ):
-    """A weighted tree as nested tuples: ('leaf', p) or ('split', f, left_mask, left, right).
+    """A weighted tree as nested tuples: ('leaf', p) or ('split', f, k, is_category, left, right).
 
-    ``left_mask`` is a boolean array over the feature's bins. ``rows`` counts
+    Rows with feature value k go left if it is a category, else those with k or less. ``rows`` counts
     the rows behind each combination: a node splits only when it holds at
     least ``min_split`` rows and each child keeps at least ``min_bucket``, and
     only when the split lowers the weighted Gini impurity by at least ``min_gain``
@@ -72,7 +69,6 @@ def fit_tree(
                     continue
                 gain = np.where(ok, _gini_gain(pb, tb, pos - pb, tot - tb), -np.inf)
                 k = int(np.argmax(gain))
-                chosen = [k]
             else:
                 ct, cpos = np.cumsum(tb)[:-1], np.cumsum(pb)[:-1]
                 cr = np.cumsum(rb)[:-1]
@@ -83,20 +79,17 @@ def fit_tree(
                     continue
                 gain = np.where(ok, _gini_gain(cpos, ct, pos - cpos, tot - ct), -np.inf)
                 k = int(np.argmax(gain))
-                chosen = list(range(k + 1))
             if best is None or gain[k] > best[0] + 1e-12:
-                best = (gain[k], f, chosen)
+                best = (gain[k], f, k)
         node_impurity = 2 * pos * (1 - pos / tot)
         if best is None or node_impurity + best[0] < min_gain * root_impurity:
             return leaf
-        _, f, left_bins = best
-        mask = np.zeros(nbins[f], dtype=bool)
-        mask[list(left_bins)] = True
-        go_left = mask[X[idx, f]]
+        _, f, k = best
+        go_left = X[idx, f] == k if categorical[f] else X[idx, f] <= k
         li, ri = idx[go_left], idx[~go_left]
         if not len(li) or not len(ri):
             return leaf
-        return ("split", f, mask, build(li, d - 1), build(ri, d - 1))
+        return ("split", f, k, categorical[f], build(li, d - 1), build(ri, d - 1))
 
     return build(np.arange(len(y)), depth)
 
@@ -108,11 +101,8 @@ def predict_tree(tree, X: np.ndarray) -> np.ndarray:
         if node[0] == "leaf":
             out[idx] = node[1]
             return
-        _, f, mask, left, right = node
-        vals = X[idx, f]
-        m = np.zeros(len(idx), dtype=bool)
-        inside = vals < len(mask)
-        m[inside] = mask[vals[inside]]
+        _, f, k, is_category, left, right = node
+        m = X[idx, f] == k if is_category else X[idx, f] <= k
         walk(left, idx[m])
         walk(right, idx[~m])
 
@@ -162,6 +152,12 @@ def prefix_probabilities(trees, alphas, X, rounds: int) -> np.ndarray:
     return out
 
 
+def probability(trees, alphas, X: np.ndarray) -> np.ndarray:
+    """Weighted vote share for the positive class of the whole ensemble."""
+    total = sum(alphas)
+    return sum((a * predict_tree(t, X) for a, t in zip(alphas, trees)), np.zeros(len(X))) / total if total > 0 else np.full(len(X), 0.5)
+
+
 def roc_auc(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
     """P(score of a random positive > that of a random negative), ties counting one half."""
     pos_w, neg_w = weight * (y == 1), weight * (y == 0)

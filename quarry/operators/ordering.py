@@ -34,6 +34,17 @@ def with_rank(
     return df.withColumn(name, F.rank().over(w).cast("int"))
 
 
+def with_rank_of_counts(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """Competition rank of a count, largest first, over a table of any size.
+
+    Counts take few values, so the ranks are worked out on the distinct ones.
+    """
+    sizes = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select(value, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+    return df.join(ranks, value)
+
+
 def top_n(
     df: DataFrame,
     n: int,

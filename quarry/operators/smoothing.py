@@ -157,14 +157,17 @@ def fit_arma(y, order, period=12):
         # keep only moving-average parts whose residual recursion is stable
         return None
     e = _residuals(y, mu, ar_lags, ar, ma_lags, ma)
-    used = e[max(ar_lags + ma_lags + [0]) :]
+    # Every order is scored on the same rows, those after one full period.
+    used = e[period:]
     m = len(used)
+    npar = k + 1
+    if m - npar - 1 <= 0:
+        return None
     sigma2 = float(used @ used) / m
     if not (sigma2 > 0 and math.isfinite(sigma2)):
         return None
     loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1)
-    npar = k + 1
-    aicc = -2 * loglik + 2 * npar + 2 * npar * (npar + 1) / max(m - npar - 1, 1)
+    aicc = -2 * loglik + 2 * npar + 2 * npar * (npar + 1) / (m - npar - 1)
     a = np.zeros(max(ar_lags + [0]))
     for lag, c in zip(ar_lags, ar):
         a[lag - 1] = c

@@ -7,17 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.workspace import fresh_dir
+
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
     """Dense ids from 1 in ``order_by`` order, like an auto-increment key.
 
-    Meant for dimension-sized tables (dates, stores, fact rows per date and
-    key): the numbering is one ordered window. ``order_by`` must be unique.
+    Meant for dimension-sized tables (dates, stores): the numbering is one
+    ordered window. ``order_by`` must be unique.
     """
     w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def fact_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
+    """Dense ids from 1 in ``order_by`` order for a table of any size.
+
+    Rows are dealt in ranges of the order and stored; a row's id is the number
+    of rows in earlier ranges plus its place in its own. ``order_by`` must be unique.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "keyed")
+    df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))  # one row per range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    return stored.join(offsets, "_range").withColumn(name, F.col("_before") + place).drop("_range", "_before")
+
+
 def date_dimension(df: DataFrame, ts: str) -> DataFrame:
     """Distinct calendar dates of a timestamp with id, year, quarter, month and day.
 

@@ -68,7 +68,7 @@ def payment_star_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed = fact.join(
         dim_time.select(F.col("id").alias("time_id"), F.col("date").alias("pay_date")), "pay_date"
     )
-    h_payment = WH.surrogate_key(keyed, ["time_id", "store_id"], "payment_id").select(
+    h_payment = WH.fact_key(keyed, ["time_id", "store_id"], "payment_id").select(
         "payment_id",
         F.col("time_id").alias("dim_time_id"),
         F.col("store_id").alias("dim_store_id"),
@@ -154,7 +154,7 @@ def rental_star_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     fact = rental_fact(spark, data_dir, rentals).join(
         dim_time.select("id_date", F.col("date_original").alias("rental_date")), "rental_date"
     )
-    h_rental = WH.surrogate_key(fact, ["id_date", "film_id"], "id_rental").select(
+    h_rental = WH.fact_key(fact, ["id_date", "film_id"], "id_rental").select(
         "id_rental", "id_date", F.col("film_id").alias("id_film"), F.col("rental_count").alias("cantidad_alquilada")
     )
     h_rental.write.mode("errorifexists").parquet(f"{root}/h_rental")
@@ -178,7 +178,7 @@ def quarter_rental_report(spark: SparkSession, data_dir: str, year: int = 2019,
     fact = rental_fact(spark, data_dir, rentals)
     films = film_dimension(spark, data_dir)
     out = fact.join(films, "film_id")
-    return O.with_rank(out, "rental_count").select(
+    return O.with_rank_of_counts(out, "rental_count").select(
         "rental_date", "film_id", "title", "category", "rental_count", "rank"
     )
 
@@ -276,7 +276,9 @@ def renter_top_spenders(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 def film_never_rented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films no rental ever touched, and whether any copy is in stock."""
     inv = read_table(spark, data_dir, "inventory").select("inventory_id", "film_id")
-    rented = read_table(spark, data_dir, "rentals").select("inventory_id").join(inv, "inventory_id").select("film_id")
+    # Copies first: however often a popular film went out, it has few of them.
+    out = read_table(spark, data_dir, "rentals").select("inventory_id").distinct()
+    rented = out.join(inv, "inventory_id").select("film_id").distinct()
     films = read_table(spark, data_dir, "films").select("film_id", "title")
     never = films.join(rented, "film_id", "left_anti")
     stocked = inv.select("film_id").distinct().withColumn("in_stock", F.lit(True))

@@ -26,7 +26,7 @@ def test_quantiles_exact_for_skewed_groups(spark, coalesce):
         assert got[k][0] == pytest.approx(np.quantile(x, 0.5), abs=1e-12)
         assert got[k][1] == pytest.approx(np.quantile(x, 0.25), abs=1e-12)
     vc0 = df.groupBy(F.col("v").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-    q0 = D.quantiles_from_counts(D.value_counts_of(vc0, [], buckets=16, split_above=split_above), [], {"m": 0.5}).collect()[0]
+    q0 = D.quantiles_from_counts(D.value_counts_of(vc0, []), [], {"m": 0.5}).collect()[0]
     assert q0.m == pytest.approx(np.quantile(v, 0.5), abs=1e-12)
 
 

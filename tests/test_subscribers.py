@@ -51,10 +51,11 @@ def test_boosting_beats_one_tree_on_planted_data():
     assert last > first and last > 0.9
 
 
-def test_cv_and_holdout(spark, small_dir):
-    cv = Q.subscriber_boosting_cv(spark, small_dir)
-    rows = cv.collect()
+def test_cv_and_holdout(spark, data_dir, tmp_path):
+    rows = Q.subscriber_boosting_cv(spark, data_dir, str(tmp_path / "tuned")).collect()
     assert len(rows) == 1000
-    assert all(0 <= r.cv_roc <= 1 for r in rows if r.cv_roc is not None)
-    h = Q.subscriber_boosted_holdout(spark, small_dir).collect()[0]
-    assert h.n_test > 0 and 0 <= h.roc_auc <= 1
+    assert all(0 <= r.cv_roc <= 1 for r in rows)
+    h = Q.subscriber_boosted_holdout(spark, data_dir, str(tmp_path / "tuned")).collect()[0]
+    split = Q.subscriber_training_split(spark, data_dir)
+    assert h.n_test == split.filter("split = 'test'").count()
+    assert h.roc_auc >= 0.7 and 0 < h.sensitivity < 1 and 0 < h.specificity < 1
