@@ -549,52 +549,23 @@ def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _press(design: DataFrame, models: DataFrame) -> DataFrame:
     """Sum of squared leave-one-out residuals e/(1-h) per (town, subset).
 
-    The subset coefficients and inverses form a table of towns x 511 rows of
-    p + p*p numbers: its size is fixed by the candidate count, not by the data,
-    so it is shipped to every task as a broadcast variable. Each task scores
-    its design rows against all subsets at once with NumPy and emits one
-    partial sum per (town, subset); the partials combine in a final groupBy.
+    One task per town takes its days, a row each, and its 511 subsets.
     """
-    spark = design.sparkSession
-    params = {}
-    for r in models.select("municipal", "terms", "beta", "xtx_inv").toLocalIterator():
-        params.setdefault(r["municipal"], ([], [], []))
-        names, betas, invs = params[r["municipal"]]
-        names.append(r["terms"])
-        betas.append(r["beta"])
-        invs.append(r["xtx_inv"])
-    packed = {
-        m: (names, np.array(b), np.array(a).reshape(len(names), P_FULL, P_FULL))
-        for m, (names, b, a) in params.items()
-    }
-    shared = spark.sparkContext.broadcast(packed)
 
-    def score(batches):
-        import pandas as pd
+    def score(days: pd.DataFrame, subsets: pd.DataFrame) -> pd.DataFrame:
+        if days.empty or subsets.empty:
+            return pd.DataFrame(columns=["municipal", "terms", "press"])
+        X, y = days[TERMS].to_numpy(dtype=float), days["_y"].to_numpy(dtype=float)
+        B = np.array(subsets["beta"].tolist())
+        A = np.array(subsets["xtx_inv"].tolist()).reshape(len(subsets), P_FULL, P_FULL)
+        H = np.einsum("ij,sjk,ik->is", X, A, X)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            R = np.square((y[:, None] - X @ B.T) / (1.0 - H))
+        return subsets[["municipal", "terms"]].assign(press=R.sum(axis=0))
 
-        table = shared.value
-        acc = {}
-        for pdf in batches:
-            for m, part in pdf.groupby("municipal"):
-                if m not in table:
-                    continue
-                names, B, A = table[m]
-                X = part[TERMS].to_numpy(dtype=float)
-                y = part["_y"].to_numpy(dtype=float)
-                E = y[:, None] - X @ B.T
-                H = np.einsum("ij,sjk,ik->is", X, A, X)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    R = np.square(E / (1.0 - H))
-                sums = R.sum(axis=0)
-                prev = acc.get(m)
-                acc[m] = sums if prev is None else prev + sums
-        rows = [(m, n, float(v)) for m, sums in acc.items() for n, v in zip(table[m][0], sums)]
-        yield pd.DataFrame(rows, columns=["municipal", "terms", "press"])
-
-    partial = design.select("municipal", "_y", *TERMS).mapInPandas(
-        score, "municipal string, terms string, press double"
-    )
-    return partial.groupBy("municipal", "terms").agg(F.sum("press").alias("press"))
+    days = design.select("municipal", "_y", *TERMS).groupBy("municipal")
+    fitted = models.select("municipal", "terms", "beta", "xtx_inv").groupBy("municipal")
+    return days.cogroup(fitted).applyInPandas(score, "municipal string, terms string, press double")
 
 
 def _bic(G, n, chosen: list[int]) -> tuple[float, int]:
@@ -631,6 +602,56 @@ def daily_demand_stepwise_bic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _solve(spark, data_dir, _stepwise_rows, "municipal string, step int, removed string, bic double, terms string")
 
 
+def _forward_selection(G, n) -> tuple[list[int], float]:
+    """Candidates added one at a time while the lowest BIC falls; ties go to the earlier candidate."""
+    current: list[int] = []
+    bic, _ = _bic(G, n, current)
+    while len(current) < len(CANDIDATES):
+        trials = [(_bic(G, n, sorted([*current, c]))[0], c) for c in range(len(CANDIDATES)) if c not in current]
+        best = min(trials)
+        if not best[0] < bic:
+            break
+        bic, current = best[0], sorted([*current, best[1]])
+    return current, bic
+
+
+def _selected_rows(keys, G, n):
+    last = _stepwise_rows(keys, G, n)[-1]
+    names = [name for name, _ in CANDIDATES]
+    backward = [names.index(t) for t in last["terms"].split("+") if t]
+    chosen = {"forward": _forward_selection(G, n), "backward": (backward, last["bic"])}
+    cols = {d: [0] + [c for i in terms for c in CANDIDATES[i][1]] for d, (terms, _) in chosen.items()}
+    out = []
+    for direction, rival in (("forward", "backward"), ("backward", "forward")):
+        terms, bic = chosen[direction]
+        H, x = _fitted_extension(G, Fit(G, n, cols[rival], Y), cols[direction])
+        fit = Fit(H, n, x, len(x))
+        se = fit.std_errors()[-1]
+        known = terms != chosen[rival][0] and fit.kept[-1] and se > 0
+        t = fit.beta[-1] / se if known else None
+        out.append(
+            {
+                "direction": direction,
+                "terms": "+".join(names[i] for i in terms),
+                "bic": _num(bic),
+                "best": bool(terms == chosen[rival][0] or bic < chosen[rival][1]),
+                "j_t": _num(t),
+                "j_p": _num(dist.t_two_sided(t, fit.df_resid)) if known else None,
+            }
+        )
+    return out
+
+
+def daily_demand_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models that forward and backward BIC selection choose per town, each tested against the other."""
+    return _solve(
+        spark,
+        data_dir,
+        _selected_rows,
+        "municipal string, direction string, terms string, bic double, best boolean, j_t double, j_p double",
+    )
+
+
 def _correlation(G, n, cols):
     s = G[0, cols]
     cov = (G[np.ix_(cols, cols)] - np.outer(s, s) / n) / (n - 1)

@@ -36,14 +36,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table read as a file stream with its declared schema, a few files per micro-batch.
+def _source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table read as a file stream with its declared schema.
+
+    A micro-batch takes the files that have arrived, or ``files_per_batch`` of them at most.
 
     A table stored as a folder streams every file that lands in it; a table
     stored as a single file streams from its folder, filtered to its name.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
@@ -80,13 +84,13 @@ def _latest_per_key(spark: SparkSession, updates: str, keys: list[str], values:
     return latest
 
 
-def _clean_trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+def _clean_trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     raw = _source(spark, data_dir, "trips", files_per_batch).filter(F.col("duration") >= 0)
     return clean_columns(raw.dropDuplicates(["seq_id"]))
 
 
 def trips_stream_clean(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean trip records as a stream; a seq_id is emitted once across all batches.
 
@@ -103,7 +107,7 @@ def trips_stream_clean(
 
 
 def trips_stream_hourly_station_counts(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Hourly trip starts per station from the trip stream; late rows update their own hour."""
     root = root or fresh_dir(spark, "trips_stream_hourly")
@@ -129,7 +133,7 @@ def _whole_neighborhood_cells(spark: SparkSession, data_dir: str, cell: float) -
 
 
 def crimes_stream_neighborhood_daily(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1, cell: float = 0.01
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None, cell: float = 0.01
 ) -> DataFrame:
     """Daily crime counts per whole neighbourhood from the crime stream (NULL when in none).
 
@@ -162,7 +166,7 @@ def crimes_stream_neighborhood_daily(
 
 
 def payment_fact_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the payment fact (pay_date, store_id) current as payment batches arrive.
 

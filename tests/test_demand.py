@@ -290,3 +290,42 @@ def test_temp_smooth_matches_numpy(spark, data_dir, rows):
             r = got[(m, k + 1)]
             assert r.temp_c == pytest.approx(g, rel=1e-9)
             assert r.smooth == pytest.approx(coef[0], rel=1e-6, abs=1e-6)
+
+
+def test_selected_models_against_every_subset(spark, data_dir):
+    scores = {}
+    for r in M.daily_demand_all_subsets(spark, data_dir).collect():
+        scores.setdefault(r.municipal, {})[frozenset(r.terms.split("+"))] = r.bic
+    order = [name for name, _ in M.CANDIDATES]
+    design = M.demand_design(spark, data_dir).toPandas()
+
+    def columns(terms, days):
+        cols = [0] + [c for t in terms for c in M.CANDIDATES[order.index(t)][1]]
+        return days[[M.TERMS[c] for c in cols]].to_numpy(dtype=float)
+
+    got = {(r.municipal, r.direction): r for r in M.daily_demand_selected_models(spark, data_dir).collect()}
+    assert len(got) == 2 * len(scores)
+    for town, bic in scores.items():
+        back = frozenset(order)
+        while len(back) > 1 and min(bic[back - {t}] for t in back) < bic[back]:
+            back = min((back - {t} for t in order if t in back), key=bic.get)
+        fore = min((frozenset([t]) for t in order), key=bic.get)
+        while fore != frozenset(order) and min(bic[fore | {t}] for t in order if t not in fore) < bic[fore]:
+            fore = min((fore | {t} for t in order if t not in fore), key=bic.get)
+        want = {"backward": back, "forward": fore}
+        days = design[design["municipal"] == town]
+        y = days["_y"].to_numpy(dtype=float)
+        for d, other in (("forward", back), ("backward", fore)):
+            r = got[town, d]
+            assert r.terms == "+".join(t for t in order if t in want[d])
+            assert r.bic == pytest.approx(bic[want[d]])
+            if back == fore:
+                assert r.best and r.j_t is None and r.j_p is None
+                continue
+            rival = columns([t for t in order if t in other], days)
+            X = np.column_stack([columns(r.terms.split("+"), days), rival @ np.linalg.lstsq(rival, y, rcond=None)[0]])
+            beta = np.linalg.lstsq(X, y, rcond=None)[0]
+            if np.linalg.matrix_rank(X) == X.shape[1]:
+                rss = ((y - X @ beta) ** 2).sum()
+                se = np.sqrt(rss / (len(y) - X.shape[1]) * np.linalg.inv(X.T @ X)[-1, -1])
+                assert r.j_t == pytest.approx(beta[-1] / se, rel=1e-4)
