@@ -3,15 +3,17 @@
 Pages of one host come from one template. Their token streams are aligned one
 after another into a wrapper, a regular expression without unions: where two
 streams differ, the extra tokens become an optional group, neighbours of the same
-shape become a repeated group, and differing text becomes a slot. Partitions
+shape become a repeated group, and every text becomes a slot. Partitions
 build a wrapper of their own pages for each host, and the wrappers are aligned in
 turn, so the pages of a large host never meet in one task. Slots of the article
 are then told from menus, notices, adverts and other furniture, and every page is
-read through its host's wrapper.
+read through its host's wrapper. On pages without an article, blocks of text that
+nearly all such pages of the host repeat belong to the template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -57,9 +59,11 @@ FURNITURE_NAMES = set(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 DEEPEST = 80
+# A block is template text when this share of a host's pages without an article, and more than one page, have it.
+TEMPLATE_PERCENT = 90
 
-# A wrapper node: name, optional, repeated, constant text (None: a slot), children.
-NAMED, OPTIONAL, REPEATED, TEXT, CHILDREN = range(5)
+# A wrapper node: name, optional, repeated, children.
+NAMED, OPTIONAL, REPEATED, CHILDREN = range(4)
 
 
 def symbol(tag: str, attrs: str) -> str:
@@ -104,6 +108,28 @@ def read(page: str) -> Iterator[tuple[list[str], str, bool]]:
                 names.append(symbol(tag, m["attrs"]))
 
 
+def blocks(page: str) -> Iterator[list[tuple[str, str]]]:
+    """Texts of a page with the paths of their elements, block by block."""
+    block: list[tuple[str, str]] = []
+    for names, text, fresh in read(page):
+        if fresh and block:
+            yield block
+            block = []
+        block.append(("".join(f"/{n}" for n in names), text))
+    if block:
+        yield block
+
+
+def digest(block: list[tuple[str, str]]) -> int | None:
+    """Number for the whole text of a block and its place; None for white space."""
+    text = " ".join("".join(t for _, t in block).split())
+    if not text:
+        return None
+    place = next(path for path, t in block if t.strip())
+    found = hashlib.blake2b(f"{place}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(found.digest(), "big", signed=True)
+
+
 def fold(children: list[list]) -> list[list]:
     """Make neighbours of the same shape, alone or in rows of two or three, one repeated group."""
     out: list[list] = []
@@ -124,8 +150,6 @@ def merge(a: list, b: list) -> None:
     """Take what node ``b`` shows of the same element into ``a``."""
     a[OPTIONAL] |= b[OPTIONAL]
     a[REPEATED] |= b[REPEATED]
-    if a[TEXT] != b[TEXT]:
-        a[TEXT] = None
     a[CHILDREN] = align(a[CHILDREN], b[CHILDREN])
 
 
@@ -151,7 +175,7 @@ def align(left: list[list], right: list[list]) -> list[list]:
 
 def page_wrapper(page: str) -> list:
     """The wrapper that fits one page alone."""
-    root = ["", 0, 0, None, []]
+    root = ["", 0, 0, []]
     path: list[list] = [root]
 
     def close(depth: int) -> None:
@@ -167,10 +191,10 @@ def page_wrapper(page: str) -> list:
             same += 1
         close(same + 1)
         for name in names[same:]:
-            node = [name, 0, 0, None, []]
+            node = [name, 0, 0, []]
             path[-1][CHILDREN].append(node)
             path.append(node)
-        path[-1][CHILDREN].append(["#", 0, 0, " ".join(text.split())[:60], []])
+        path[-1][CHILDREN].append(["#", 0, 0, []])
     close(0)
     return root
 
@@ -190,11 +214,8 @@ def is_article(name: str) -> bool:
     return tag in ("article", "main") or "articlebody" in words or "main" in words and tag == "div"
 
 
-def article_slots(wrapper: list, pages: int) -> dict[str, list[str]]:
-    """Paths of the text slots to read: within articles, and, for pages without one, in the rest of the body.
-
-    Outside an article, text that is the same on all of several pages belongs to the template.
-    """
+def article_slots(wrapper: list) -> dict[str, list[str]]:
+    """Paths of the text slots to read: within articles, and, for pages without one, in the rest of the body."""
     found: dict[str, list[str]] = {"article": [], "body": []}
     waiting = [(wrapper, "", False)]
     while waiting:
@@ -204,7 +225,7 @@ def article_slots(wrapper: list, pages: int) -> dict[str, list[str]]:
             if name == "#":
                 if inside:
                     found["article"].append(path)
-                elif not path.endswith("header") and (child[TEXT] is None or pages < 3):
+                elif not path.endswith("header"):
                     found["body"].append(path)
             elif not is_furniture(child):
                 waiting.append((child, f"{path}/{name}", inside or is_article(name)))
@@ -212,63 +233,85 @@ def article_slots(wrapper: list, pages: int) -> dict[str, list[str]]:
 
 
 @lru_cache(maxsize=256)
-def _slots(rule: str) -> tuple[frozenset[str], frozenset[str]]:
+def _slots(rule: str) -> tuple[frozenset[str], frozenset[str], frozenset[int]]:
     found = json.loads(rule)
-    return frozenset(found["article"]), frozenset(found["body"])
+    return frozenset(found["article"]), frozenset(found["body"]), frozenset(found.get("template", ()))
 
 
 def main_text(page: str | None, rule: str) -> str:
-    """Blocks of the article in page order, white space inside and between them as single spaces."""
-    article, body = _slots(rule)
-    kept: dict[bool, list[str]] = {True: [], False: []}
-    for names, text, fresh in read(page or ""):
-        path = "".join(f"/{n}" for n in names)
-        for inside, slots in ((True, article), (False, body)):
-            if path in slots:
-                kept[inside].append(f" {text}" if fresh else text)
-            elif fresh:
-                kept[inside].append(" ")
-    texts = {k: " ".join("".join(v).split()) for k, v in kept.items()}
-    return texts[True] or texts[False]
+    """Blocks of the article in page order, white space inside and between them as single spaces.
+
+    A page without an article gives the rest of its body less the template's text,
+    or with it where nothing else is left, as on copies of one page.
+    """
+    article, body, template = _slots(rule)
+    found = list(blocks(page or ""))
+
+    def read_slots(slots: frozenset[str], left_out: frozenset[int] = frozenset()) -> str:
+        texts = ("".join(t for path, t in b if path in slots) for b in found if not left_out or digest(b) not in left_out)
+        return " ".join(" ".join(texts).split())
+
+    return read_slots(article) or read_slots(body, template) or read_slots(body)
 
 
 def infer_wrappers(pages: DataFrame, salts: int = 16) -> DataFrame:
-    """Slots to read for each host (columns host and rule) from columns host and html."""
+    """What to read for each host (columns host and rule) from columns host and html."""
+    spark = pages.sparkSession
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Digests of the blocks of pages without an article, and then a wrapper for each host with the number of such pages."""
+
+        def rows(hosts: list, wrappers: list, counts: list, texts: list) -> pa.RecordBatch:
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            columns = [pa.array(c, k) for c, k in zip((hosts, wrappers, counts, texts), kinds)]
+            return pa.RecordBatch.from_arrays(columns, names=["host", "wrapper", "pages", "text"])
+
         found: dict[str, list] = {}
         for batch in batches:
+            of, texts = [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 wrapper = page_wrapper(page or "")
+                plain = bool(wrapper[CHILDREN]) and not article_slots(wrapper)["article"]
+                if plain:
+                    new = {digest(b) for b in blocks(page)} - {None}
+                    of += [host] * len(new)
+                    texts += new
                 if host in found:
                     merge(found[host][0], wrapper)
-                    found[host][1] += 1
+                    found[host][1] += plain
                 else:
-                    found[host] = [wrapper, 1]
+                    found[host] = [wrapper, int(plain)]
+            yield rows(of, [None] * len(of), [None] * len(of), texts)
         hosts = list(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array([json.dumps(found[h][0]) for h in hosts], pa.string()), pa.array([found[h][1] for h in hosts], pa.int64())],
-            names=["host", "wrapper", "pages"],
-        )
+        yield rows(hosts, [json.dumps(found[h][0]) for h in hosts], [found[h][1] for h in hosts], [None] * len(hosts))
 
-    def together(rows: pd.DataFrame) -> tuple[list, int]:
+    def together(rows: pd.DataFrame) -> list:
         wrappers = map(json.loads, sorted(rows["wrapper"]))
         first = next(wrappers)
         for w in wrappers:
             merge(first, w)
-        return first, int(rows["pages"].sum())
+        return first
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, n = together(rows)
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "pages": [n]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(together(rows))]})
 
     def conclude(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "rule": [json.dumps(article_slots(*together(rows)))]})
-
-    schema = "host string, wrapper string, pages bigint"
-    parts = pages.select("host", "html").mapInArrow(local, schema)
-    salted = parts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-    return salted.groupBy("host", "salt").applyInPandas(combine, schema).groupBy("host").applyInPandas(conclude, "host string, rule string")
+        slots = article_slots(together(rows))
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "article": [slots["article"]], "body": [slots["body"]]})
+
+    folder = fresh_dir(spark, "page-parts")
+    parts = pages.select("host", "html").mapInArrow(local, "host string, wrapper string, pages bigint, text bigint")
+    parts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts))).write.parquet(folder)
+    stored = spark.read.schema("host string, wrapper string, pages bigint, text bigint, salt int").parquet(folder)
+
+    wrappers = stored.filter("wrapper is not null")
+    combined = wrappers.select("host", "wrapper", "salt").groupBy("host", "salt").applyInPandas(combine, "host string, wrapper string")
+    slots = combined.groupBy("host").applyInPandas(conclude, "host string, article array<string>, body array<string>")
+    repeated = stored.filter("text is not null").groupBy("host", "text").agg(F.count("*").alias("n")).filter("n > 1")
+    plain = wrappers.groupBy("host").agg(F.sum("pages").alias("pages"))
+    template = repeated.join(plain, "host").filter(100 * F.col("n") >= TEMPLATE_PERCENT * F.col("pages"))
+    template = template.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("template"))
+    return slots.join(template, "host", "left").select("host", F.to_json(F.struct("article", "body", "template")).alias("rule"))
 
 
 def extract_articles(

@@ -28,3 +28,20 @@ def test_articles(spark):
         assert {k: r.text for k, r in got.items()} == want
         assert all(r.n_chars == len(r.text) for r in got.values())
     assert extract_articles(pages.limit(0)).collect() == []
+
+
+def test_text_of_few_pages_stays_on_hosts_of_any_size(spark):
+    """Only what the pages of a host repeat is template text, compared in full."""
+    long = "All of these words begin every page of this host in the same way, "
+    page = "<html><body><div>Welcome to the site</div><p>{long}{k}</p><div><p>Text {k}{more}</p></div></body></html>"
+    more = " with <em>one</em> word</p><h3>Heading</h3><blockquote>Quoted</blockquote><table><tr><td>Cell</table><p>end"
+    rows, want = [], {}
+    for size in (1, 2, 3, 12):
+        for k in range(size):
+            key = 100 * size + k
+            rows.append((key, f"https://h{size}.example.com/{k}", page.format(long=long, k=k, more="" if k else more)))
+            want[key] = ("Welcome to the site " if size == 1 else "") + f"{long}{k} Text {k}" + ("" if k else " with one word Heading Quoted Cell end")
+    rows += [(k, f"https://copies.example.com/{k}", "<body><p>A page with two more addresses</p></body>") for k in range(3)]
+    want |= dict.fromkeys(range(3), "A page with two more addresses")
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
