@@ -58,6 +58,7 @@ FURNITURE_NAMES = set(
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo recommended related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Wrappers have this many levels; of the elements further in, one more level says what they are.
 DEEPEST = 80
 # A block is template text when this share of a host's pages without an article, and more than one page, have it.
 TEMPLATE_PERCENT = 90
@@ -74,13 +75,41 @@ def symbol(tag: str, attrs: str) -> str:
     return ".".join([tag, *names]) if names else tag
 
 
+def is_article(name: str) -> bool:
+    tag, *words = name.split(".")
+    return tag in ("article", "main") or "articlebody" in words or "main" in words and tag == "div"
+
+
+def told_by(name: str, outer: str) -> str:
+    """The element that tells what a text in ``name`` is, given the one for the element around it; empty if none does.
+
+    Furniture by element holds for all within; furniture by name gives way to an article within.
+    """
+    tag, *words = name.split(".")
+    if outer in FURNITURE:
+        return outer
+    if tag in FURNITURE:
+        return tag
+    if not FURNITURE_NAMES.isdisjoint(words):
+        return "div.ad"
+    return "article" if is_article(name) else outer
+
+
 def read(page: str) -> Iterator[tuple[list[str], str, bool]]:
-    """Texts of a page with the names of the open elements, and whether a new block begins before them."""
+    """Texts of a page with the names of the open elements, and whether a new block begins before them.
+
+    Elements deeper than a wrapper goes are shortened to the one that tells what the text is.
+    """
     tags, names, fresh = [], [], True
+    deep: list[str] = []  # for each open element below DEEPEST, what tells of its texts
+
+    def place() -> list[str]:
+        return [*names[:DEEPEST], deep[-1]] if deep and deep[-1] else names[:DEEPEST]
+
     for m in TOKEN.finditer(page):
         kind = m.lastgroup
         if kind == "text":
-            yield names[:DEEPEST], html.unescape(m["text"]), fresh
+            yield place(), html.unescape(m["text"]), fresh
             fresh = False
         elif m["tag"]:
             tag = m["tag"].lower()
@@ -88,10 +117,10 @@ def read(page: str) -> Iterator[tuple[list[str], str, bool]]:
                 if tag in tags:
                     at = len(tags) - 1 - tags[::-1].index(tag)
                     fresh = fresh or not BLOCKS.isdisjoint(tags[at:])
-                    del tags[at:], names[at:]
+                    del tags[at:], names[at:], deep[max(0, at - DEEPEST) :]
                 continue
             if tag == "br":
-                yield names[:DEEPEST], " ", fresh
+                yield place(), " ", fresh
                 fresh = False
                 continue
             if tag in BLOCKS:
@@ -99,13 +128,15 @@ def read(page: str) -> Iterator[tuple[list[str], str, bool]]:
                 ends = ENDED_BY.get(tag, {"p"})
                 for at in range(len(tags) - 1, -1, -1):
                     if tags[at] in ends:
-                        del tags[at:], names[at:]
+                        del tags[at:], names[at:], deep[max(0, at - DEEPEST) :]
                         break
                     if tags[at] in SCOPES or (tags[at] in BLOCKS and ends == {"p"}):
                         break
             if tag not in EMPTY and not m["attrs"].rstrip().endswith("/"):
                 tags.append(tag)
                 names.append(symbol(tag, m["attrs"]))
+                if len(names) > DEEPEST:
+                    deep.append(told_by(names[-1], deep[-1] if deep else ""))
 
 
 def blocks(page: str) -> Iterator[list[tuple[str, str]]]:
@@ -209,11 +240,6 @@ def holds_article(node: list) -> bool:
     return any(not is_furniture(c) and (is_article(c[NAMED]) or holds_article(c)) for c in node[CHILDREN])
 
 
-def is_article(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in ("article", "main") or "articlebody" in words or "main" in words and tag == "div"
-
-
 def article_slots(wrapper: list) -> dict[str, list[str]]:
     """Paths of the text slots to read: within articles, and, for pages without one, in the rest of the body."""
     found: dict[str, list[str]] = {"article": [], "body": []}

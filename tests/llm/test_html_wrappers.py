@@ -45,3 +45,17 @@ def test_text_of_few_pages_stays_on_hosts_of_any_size(spark):
     want |= dict.fromkeys(range(3), "A page with two more addresses")
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(5)
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
+
+
+def test_articles_and_furniture_at_any_depth(spark):
+    inner = "<div>Before</div><div class='sidebar'><article><p>Read {k}</p><div class='advert'>Buy {k}</div></article>Side {k}</div><aside><article>Teaser {k}</article></aside>"
+    plain = "<p>Text {k}</p><nav><div>Menu {k}</div></nav><div class='comments'><p>Reader {k}</p></div><p>End</p>"
+    rows, want = [], {}
+    for depth in (0, 77, 78, 79, 80, 81, 300):
+        for k in range(2):
+            for name, page, text in (("a", inner, f"Read {k}"), ("b", plain, f"Text {k}")):
+                key = f"{name}-{depth}-{k}"
+                rows.append((key, f"https://{name}{depth}.example.com/{k}", "<div>" * depth + page.format(k=k) + "</div>" * depth))
+                want[key] = text
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string").repartition(3)
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
