@@ -83,9 +83,20 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: of equal texts, the one with the largest key."""
-    kept = duplicate_groups(docs, key, text).filter("kept").select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each text in ``docs``, with the largest key; any one of them where several rows have both."""
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "text-copies")
+    found = duplicate_groups(docs, key, text).select(F.col(key).alias("_key"), F.unhex("text_sha256").alias("_text"), "kept")
+    found.groupBy("_key", "_text", "kept").count().filter("not kept or count > 1").write.parquet(folder)
+    copies = spark.read.parquet(folder)
+    rows = docs.withColumn("_digest", F.unhex(sha256(fold_ascii(F.col(text)))))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_text"))
+    single = rows.join(copies, same, "left_anti").drop("_digest")
+    repeated = copies.filter("kept")
+    if repeated.isEmpty():
+        return single
+    # Copies are combined inside each partition first, so one text on many rows makes no large task.
+    return single.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["_digest"]).drop("_digest"))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_repeated_and_null_keys_and_no_rows(spark):
     got = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in duplicate_groups(docs).collect()), key=repr)
     assert got == [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)]
     assert duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "A"), (None, "a"), (None, "b"), (None, "B"), (1, "c"), (2, "c"), (2, "d"), (3, "d"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, kept string").repartition(4)
+    got = drop_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.text or "").lower(), r.doc_id) for r in got.collect()) == [("", 4), ("a", 1), ("b", None), ("c", 2), ("d", 3)]
