@@ -77,8 +77,8 @@ def top_k(
     Returns query_id, rank (from 1), the key and score; fewer than k rows where
     there are fewer others, ties to the smaller key. Rows take no part when the
     key or vector is null, when a component is null or not finite, or when the
-    length differs from that of the pivots. ``pivots`` vectors, the first by a
-    hash of their key, are the centres of the cells; they change the speed only.
+    length is not the most frequent one. ``pivots`` vectors, the first by a hash
+    of their key, are the centres of the cells; they change the speed only.
     """
     spark = vectors.sparkSession
     usable = (
@@ -86,11 +86,13 @@ def top_k(
         .filter("id is not null and size(v) > 0")
         .filter(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     )
-    centres = usable.orderBy(F.xxhash64("id"), "id").limit(pivots).select("v").toPandas()["v"].tolist()
-    if not centres:
+    length = usable.groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
+    if length is None:
         return spark.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score bigint")
-    dims = len(centres[0])
-    pivot = np.floor(SCALE * np.array([c for c in centres if len(c) == dims], np.float64))
+    dims = length["dims"]
+    usable = usable.filter(F.size("v") == dims)
+    centres = usable.orderBy(F.xxhash64("id"), "id").limit(pivots).select("v").toPandas()["v"].tolist()
+    pivot = np.floor(SCALE * np.array(centres, np.float64))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +109,7 @@ def top_k(
 
     folder = fresh_dir(spark, "vector-cells")
     schema = "id bigint, asks boolean, cell int, radius double, vector binary"
-    usable.filter(F.size("v") == dims).select("id", "v", "asks").mapInArrow(assign, schema).write.parquet(folder)
+    usable.select("id", "v", "asks").mapInArrow(assign, schema).write.parquet(folder)
     stored = spark.read.schema(schema).parquet(folder)
 
     # One row per cell, and so at most as many as there are pivots.

@@ -33,3 +33,11 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in top_k(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 256 * 11)]
     assert top_k(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_few_vectors_of_another_length_change_nothing(spark):
+    rng = np.random.default_rng(5)
+    keys = spark.range(60).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    rows = [(k, rng.normal(size=4 if k in keys[:3] else 6).tolist()) for k in range(60)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(3)
+    assert {tuple(r) for r in top_k(df, F.col("vec_id") % 5 == 0, 3).collect()} == brute_force(rows, 5, 3)
