@@ -100,11 +100,11 @@ def fit(x: np.ndarray, language: list[str], ridge: float = 0.3) -> LanguageModel
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 800) -> LanguageModel | None:
-    """Fit on at most ``per_language`` texts of each language, the first by a hash of their key.
+    """Fit on at most ``per_language`` texts of each language, the first by a hash of their key, one for each key.
 
     None if no row has both a language and a letter.
     """
-    known = docs.select(F.col(key).alias("_key"), F.col(lang).cast("string").alias("_lang")).filter("_key is not null and _lang is not null")
+    known = docs.select(F.col(key).alias("_key"), F.col(lang).cast("string").alias("_lang")).filter("_key is not null and _lang is not null").distinct()
     order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
     chosen = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).drop("place")
 
@@ -113,9 +113,11 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
             found = [trigrams(t).astype(np.float16).tobytes() if has_letter(t) else None for t in b.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.binary())], names=["k", "lang", "x"])
 
-    texts = docs.select(F.col(key).alias("_k"), F.col(text).cast("string").alias("_text"))
+    texts = docs.select(F.col(key).alias("_k"), F.col(lang).cast("string").alias("_l"), F.col(text).cast("string").alias("_text")).filter("_text is not null")
     # At most per_language rows for each language: small enough to send everywhere.
-    rows = texts.join(F.broadcast(chosen), F.col("_k") == F.col("_key")).select(F.col("_key").cast("string").alias("k"), F.col("_lang").alias("lang"), "_text")
+    rows = texts.join(F.broadcast(chosen), (F.col("_k") == F.col("_key")) & (F.col("_l") == F.col("_lang")))
+    rows = rows.groupBy("_key", "_lang").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
+    rows = rows.select(F.col("_key").cast("string").alias("k"), F.col("_lang").alias("lang"), "_text")
     found = rows.mapInArrow(run, "k string, lang string, x binary").filter("x is not null").toPandas().sort_values(["lang", "k", "x"])
     if found.empty:
         return None

@@ -148,13 +148,15 @@ def train(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "te
     """Fit on at most ``sample`` trusted good texts and as many others, those first by a hash of their key.
 
     ``good`` holds the keys of trusted texts; any text of ``docs`` may be in the unlabelled part.
+    Of rows that share a key, one is taken.
     """
     first = lambda keys, role: (
         keys.select(F.col(key).alias("_key")).filter("_key is not null").distinct()
         .orderBy(F.xxhash64("_key", F.lit(role)), "_key").limit(sample).withColumn("role", F.lit(role))
     )
     chosen = first(good, 1).unionByName(first(docs, 0))
-    texts = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col("_key"), "role", F.col(text).alias("_text"))
+    texts = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", "role", F.col(text).alias("_text"))
+    texts = texts.groupBy("_key", "role").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
     found = measure_rows(texts, "_text", ["_key", "role"]).toPandas().sort_values(["role", "_key"], kind="stable")
     x = np.array(found["x"].tolist(), np.float64).reshape(-1, N_MEASURES)
     role = found["role"].to_numpy()

@@ -68,3 +68,15 @@ def test_codewords_differ(n):
     code = language_id.codewords(n)
     apart = [(code[a] != code[b]).sum() for a in range(n) for b in range(a)]
     assert code.shape[0] == n and min(apart, default=1) >= (1 if n < 3 else 2)
+
+
+def test_one_key_on_many_rows_keeps_the_samples_small(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([(k if k % 3 else 0, t, lang) for k, t, lang, _ in rows], "doc_id bigint, text string, lang string")
+    sizes = []
+    monkeypatch.setattr(language_id, "fit", lambda x, langs: sizes.append(max(map(langs.count, langs))))
+    monkeypatch.setattr(quality, "fit", lambda good, others: sizes.extend((len(good), len(others))))
+    language_id.train(docs, per_language=1000)
+    language_id.train(docs.withColumn("doc_id", docs.doc_id % 3), per_language=2)
+    quality.train(docs, docs.select("doc_id"), sample=1000)
+    distinct = docs.select("doc_id").distinct().count()
+    assert sizes[0] < 250 and sizes[1:] == [2, distinct, distinct]
