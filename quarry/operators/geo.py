@@ -136,3 +136,13 @@ def points_in_parts(points: DataFrame, parts: DataFrame, lng: str, lat: str, cel
     return cand.filter(contains(F.col("ring"), F.col(lng), F.col(lat))).drop(
         "cx", "cy", "minx", "maxx", "miny", "maxy", "ring"
     )
+
+
+EARTH_RADIUS = 6_371_000.0
+
+
+def great_circle_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Distance in metres over a sphere between two points in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lng1, lng2)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(chord))

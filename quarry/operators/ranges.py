@@ -14,14 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.workspace import fresh_dir
+from quarry.sources.workspace import store
 
 
 def deal(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows, stored, with the number of their range of ``order`` as ``_range``."""
-    path = fresh_dir(rows.sparkSession, "ranges")
-    rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def _carried(dealt: DataFrame, by: Sequence[str], per_range: dict[str, Column], carry) -> DataFrame:
@@ -47,6 +45,13 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], tot
     return found.withColumns(sums).drop("_range", *named, *[f"_past_{n}" for n in totals])
 
 
+def previous(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
+    """The rows with the value of ``order`` in the row before them within ``by``, null for the first one."""
+    found = _carried(deal(rows, [*by, order]), by, {"_past": F.max(order)}, F.max)
+    here = Window.partitionBy("_range", *by).orderBy(order)
+    return found.withColumn(name, F.coalesce(F.lag(order).over(here), "_past")).drop("_range", "_past")
+
+
 def last_known(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The rows with ``value`` filled from the latest row before them in ``order`` that has one."""
     dealt = deal(rows, [*by, *order])

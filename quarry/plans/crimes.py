@@ -145,14 +145,11 @@ FROM g LEFT JOIN c ON g.weekday = c.weekday AND g.hour = c.hour
 """
 
 
-EARTH_RADIUS = 6_371_000.0
-
-
 def cube_of(lat: str, lng: str, size: float) -> list[Column]:
     """The cube, with edges of ``size`` metres, that holds a point of the globe."""
     a, b = F.radians(lat), F.radians(lng)
     place = (F.cos(a) * F.cos(b), F.cos(a) * F.sin(b), F.sin(a))
-    return [F.floor(c * EARTH_RADIUS / size).alias(f"c{k}") for k, c in enumerate(place)]
+    return [F.floor(c * G.EARTH_RADIUS / size).alias(f"c{k}") for k, c in enumerate(place)]
 
 
 def crimes_near_stations(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
@@ -170,9 +167,7 @@ def crimes_near_stations(spark: SparkSession, data_dir: str, metres: float = 250
         "incident_number", "latitude", "longitude", *cube_of("latitude", "longitude", metres)
     )
     met = reports.filter("latitude is not null and longitude is not null").join(beside, ["c0", "c1", "c2"])
-    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
-    chord = half("latitude", "lat") + F.cos(F.radians("lat")) * F.cos(F.radians("latitude")) * half("longitude", "lng")
-    near = met.filter(2 * EARTH_RADIUS * F.asin(F.sqrt(chord)) <= metres)
+    near = met.filter(G.great_circle_m(*map(F.col, ("latitude", "longitude", "lat", "lng"))) <= metres)
     # Added up per incident first, so that no task gathers all incidents of a busy place.
     counts = near.groupBy("id", "incident_number").agg(F.count("*").alias("n")).groupBy("id")
     counts = counts.agg(F.sum("n").alias("crimes"), F.count("*").alias("incidents"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import distributions as dist
 from quarry.operators import describe as D
+from quarry.operators import ranges as R
 from quarry.operators import series as S
 from quarry.plans.trips import CLEAN_TRIPS_SQL as _CLEAN
 from quarry.plans.trips import load_clean_trips
@@ -133,24 +134,13 @@ def periodicity_label(seconds) -> F.Column:
 def station_trip_periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last start, median spacing between starts and a periodicity label per station.
 
-    Spacings inside a day come from a window over (station, day); spacings
-    across days from a window over each station's daily first and last start.
-    No window ever holds a whole station's trips.
+    The start before each one comes from ranges of the station's starts, so no
+    window ever holds a whole station's trips.
     """
-    t = _starts(spark, data_dir).select("strt_statn", "start_ts", F.to_date("start_ts").alias("day"))
-
-    def gap(earlier, later):
-        # wall-clock difference of two timestamp_ntz values, free of any time zone
-        return F.timestamp_diff("MICROSECOND", earlier, later)
-
-    w_day = Window.partitionBy("strt_statn", "day").orderBy("start_ts")
-    inner = t.select("strt_statn", gap(F.lag("start_ts").over(w_day), F.col("start_ts")).alias("us"))
-    days = t.groupBy("strt_statn", "day").agg(F.min("start_ts").alias("first"), F.max("start_ts").alias("last"))
-    w_days = Window.partitionBy("strt_statn").orderBy("day")
-    across = days.select("strt_statn", gap(F.lag("last").over(w_days), F.col("first")).alias("us"))
-    spacings = inner.unionByName(across).filter(F.col("us").isNotNull()).select(
-        "strt_statn", (F.col("us") / 1e6).alias("sp")
-    )
+    t = _starts(spark, data_dir).select("strt_statn", "start_ts")
+    paired = R.previous(t, KEY, "start_ts", "before").filter("before is not null")
+    # wall-clock difference of two timestamp_ntz values, free of any time zone
+    spacings = paired.select("strt_statn", (F.timestamp_diff("MICROSECOND", F.col("before"), F.col("start_ts")) / 1e6).alias("sp"))
     med = D.exact_quantiles(spacings, "sp", {"median_spacing": 0.5}, KEY).drop("n")
     base = t.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("trips"), F.min("start_ts").alias("first_start"), F.max("start_ts").alias("last_start")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,10 @@ def fresh_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
     """A new, unused folder name for one run of one job."""
     base = (root or shared_dir(spark)).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written to a fresh shared folder and read back, so that later steps don't work them out again."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
