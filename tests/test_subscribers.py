@@ -51,6 +51,29 @@ def test_boosting_beats_one_tree_on_planted_data():
     assert last > first and last > 0.9
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stored_rows_grow_the_same_trees(spark, seed):
+    rng = np.random.default_rng(seed)
+    sizes, categorical = [12, 7, 5], [False, True, False]
+    X = np.column_stack([rng.integers(0, k, 1500) for k in sizes])
+    y = (rng.random(1500) < 1 / (1 + np.exp(-0.5 * (X[:, 0] - 6) - (X[:, 2] - 2) + 2 * np.isin(X[:, 1], [1, 3])))).astype(int)
+    n = rng.integers(1, 4, 1500).astype(float)
+    rows = spark.createDataFrame([(x, int(a), float(b)) for x, a, b in zip(X.tolist(), y, n)], "codes array<long>, label int, n double")
+    trees, alphas = B.adaboost(X, y, n, sizes, categorical, 2, 12)
+    same, weights = B.boost(B.StoredRows(rows.repartition(5), sizes), sizes, categorical, 2, 12)
+    assert len(trees) > B.STORE_EVERY and same == trees
+    assert weights == pytest.approx(alphas, rel=1e-9)
+
+
+def test_few_and_many_training_trips(spark, small_dir):
+    """All training trips are fitted, and combinations in memory give the model of those that stay in Spark."""
+    train = Q._features(spark, small_dir).filter("split = 'train'")
+    levels = Q.feature_levels(train)
+    few, many = Q.fit_all(train, levels, 2, 3), Q.fit_all(train, levels, 2, 3, in_memory=0)
+    assert few["trees"] == many["trees"] and few["alphas"] == pytest.approx(many["alphas"])
+    assert Q.fit_all(train.limit(0), Q.feature_levels(train.limit(0)), 2, 3)["trees"]
+
+
 def test_cv_and_holdout(spark, data_dir, tmp_path):
     rows = Q.subscriber_boosting_cv(spark, data_dir, str(tmp_path / "tuned")).collect()
     assert len(rows) == 1000
