@@ -8,6 +8,7 @@ with the data volume; the number of series does, and Spark spreads them.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 
@@ -92,107 +93,137 @@ def holt_winters(y: np.ndarray, m: int = 12, h: int = 12):
     return a, b, g, s, fc
 
 
-# ----------------------------------------------------------------------------- seasonal ARMA
+# ----------------------------------------------------------------------------- seasonal ARIMA
 
 
-def _lags(order, period):
+def _stable(x: np.ndarray) -> np.ndarray:
+    """Coefficients of a stationary autoregression from any real numbers, by way of partial autocorrelations."""
+    out = np.zeros(0)
+    for r in np.tanh(x):
+        out = np.append(out - r * out[::-1], r)
+    return out
+
+
+def _polynomials(x: np.ndarray, order: tuple[int, int, int, int], period: int) -> tuple[np.ndarray, np.ndarray]:
+    """Autoregressive coefficients and moving-average weights (the first is 1), seasonal factors multiplied in."""
     p, q, sp, sq = order
-    ar = list(range(1, p + 1)) + ([period] if sp else [])
-    ma = list(range(1, q + 1)) + ([period] if sq else [])
-    return ar, ma
-
-
-def _residuals(y, mu, ar_lags, ar, ma_lags, ma):
-    """One-step residuals of y - mu under the lag coefficients (zeros before the start)."""
-    z = y - mu
-    e = np.zeros(len(z))
-    for t in range(len(z)):
-        v = z[t]
-        for lag, c in zip(ar_lags, ar):
-            if t - lag >= 0:
-                v -= c * z[t - lag]
-        for lag, c in zip(ma_lags, ma):
-            if t - lag >= 0:
-                v -= c * e[t - lag]
-        e[t] = v
-    return e
-
-
-def fit_arma(y, order, period=12):
-    """ARMA with ordinary lags 1..p, 1..q and one seasonal lag each (P, Q <= 1), with a mean.
-
-    Estimated by the two-stage Hannan-Rissanen regressions: a long
-    autoregression gives innovation estimates, then one least-squares fit on
-    lagged values and lagged innovations gives all coefficients. Returns a dict
-    with coefficients, sigma2 and AICc, or None when the series is too short.
-    """
-    y = np.asarray(y, dtype=float)
+    ar, ma, sar, sma = (_stable(part) for part in np.split(x, np.cumsum([p, q, sp])))
+
+    def multiplied(short: np.ndarray, seasonal: np.ndarray) -> np.ndarray:
+        wide = np.zeros(len(seasonal) * period + 1)
+        wide[0], wide[period::period] = 1.0, -seasonal
+        return np.convolve(np.append(1.0, -short), wide)
+
+    return -multiplied(ar, sar)[1:], multiplied(ma, sma)
+
+
+def _autocovariances(ar: np.ndarray, ma: np.ndarray, n: int) -> np.ndarray:
+    """The first n autocovariances of an ARMA process with unit innovations, exactly."""
+    p, q = len(ar), len(ma) - 1
+    psi = np.zeros(q + 1)
+    for j in range(q + 1):
+        m = min(j, p)
+        psi[j] = ma[j] + ar[:m] @ psi[j - m : j][::-1]
+    drive = np.zeros(max(n, p + 1))
+    for k in range(min(q + 1, len(drive))):
+        drive[k] = ma[k:] @ psi[: q + 1 - k]
+    A = np.eye(p + 1)
+    lags = np.arange(1, p + 1)
+    for k in range(p + 1):
+        np.subtract.at(A[k], np.abs(k - lags), ar)
+    gamma = np.zeros(len(drive))
+    gamma[: p + 1] = np.linalg.solve(A, drive[: p + 1])
+    for k in range(p + 1, len(gamma)):
+        gamma[k] = drive[k] + ar @ gamma[k - p : k][::-1]
+    return gamma[:n]
+
+
+def _likelihood(y: np.ndarray, x: np.ndarray, order: tuple[int, int, int, int], period: int) -> tuple[float, float, float]:
+    """Exact Gaussian log-likelihood with the best mean and innovation variance, and these two."""
     n = len(y)
-    ar_lags, ma_lags = _lags(order, period)
-    k = len(ar_lags) + len(ma_lags) + 1
-    start = max(ar_lags + ma_lags + [0])
-    mu = float(y.mean())
-    z = y - mu
-    innov = z.copy()
-    if ma_lags:
-        long = min(period + 1, max(1, n // 3))
-        if n - long <= long + 1:
-            return None
-        X = np.column_stack([z[long - i : n - i] for i in range(1, long + 1)])
-        c, *_ = np.linalg.lstsq(X, z[long:], rcond=None)
-        innov = np.zeros(n)
-        innov[long:] = z[long:] - X @ c
-        start = max(start, long + max(ma_lags))
-    rows = n - start
-    if rows <= k + 1:
-        return None
-    cols = [z[start - lag : n - lag] for lag in ar_lags] + [innov[start - lag : n - lag] for lag in ma_lags]
-    if cols:
-        X = np.column_stack(cols)
-        coef, *_ = np.linalg.lstsq(X, z[start:], rcond=None)
-    else:
-        coef = np.zeros(0)
-    ar, ma = list(coef[: len(ar_lags)]), list(coef[len(ar_lags) :])
-    if sum(abs(c) for c in ma) >= 1:
-        # keep only moving-average parts whose residual recursion is stable
-        return None
-    e = _residuals(y, mu, ar_lags, ar, ma_lags, ma)
-    # Every order is scored on the same rows, those after one full period.
-    used = e[period:]
-    m = len(used)
-    npar = k + 1
-    if m - npar - 1 <= 0:
+    at = np.arange(n)
+    try:
+        gamma = _autocovariances(*_polynomials(x, order, period), n)
+        root = np.linalg.cholesky(gamma[np.abs(at[:, None] - at)])
+    except np.linalg.LinAlgError:  # too close to a unit root to tell
+        return -np.inf, 0.0, 0.0
+    one, own = np.linalg.solve(root, np.column_stack([np.ones(n), y])).T
+    mean = float(one @ own / (one @ one))
+    rest = own - mean * one
+    variance = float(rest @ rest) / n
+    if not variance > 0:
+        return -np.inf, mean, 0.0
+    return -0.5 * n * (math.log(2 * math.pi * variance) + 1) - float(np.log(np.diag(root)).sum()), mean, variance
+
+
+def fit_arma(y, order: tuple[int, int, int, int], period: int = 12) -> dict | None:
+    """Maximum likelihood of a seasonal ARMA model (p, q, P, Q) with a mean.
+
+    Ordinary and seasonal lags multiply. Returns coefficients, mean, variance
+    and AICc, or None for a series too short for the order or without variation.
+    """
+    y, k = np.asarray(y, dtype=float), sum(order)
+    npar = k + 2
+    if len(y) <= npar + 1 or np.ptp(y) == 0:
         return None
-    sigma2 = float(used @ used) / m
-    if not (sigma2 > 0 and math.isfinite(sigma2)):
+    x = np.zeros(k)
+    if k:
+        x, _ = nelder_mead(lambda v: -_likelihood(y, v, order, period)[0], x, step=0.4, iters=60 * k, tol=1e-7)
+    loglik, mean, variance = _likelihood(y, x, order, period)
+    if not math.isfinite(loglik):
         return None
-    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1)
-    aicc = -2 * loglik + 2 * npar + 2 * npar * (npar + 1) / (m - npar - 1)
-    a = np.zeros(max(ar_lags + [0]))
-    for lag, c in zip(ar_lags, ar):
-        a[lag - 1] = c
-    b = np.zeros(max(ma_lags + [0]))
-    for lag, c in zip(ma_lags, ma):
-        b[lag - 1] = c
-    return {"order": order, "mu": mu, "a": list(a), "b": list(b), "sigma2": sigma2, "aicc": aicc, "e": e}
-
-
-def arma_forecast(y, fit, h: int):
-    """Point forecasts and forecast standard errors for steps 1..h."""
-    mu, a, b = fit["mu"], fit["a"], fit["b"]
-    hist = list(y - mu)
-    errs = list(fit["e"])
-    out = []
-    for _ in range(h):
-        v = sum(a[i] * hist[-1 - i] for i in range(len(a)) if len(hist) > i)
-        v += sum(b[j] * errs[-1 - j] for j in range(len(b)) if len(errs) > j)
-        hist.append(v)
-        errs.append(0.0)
-        out.append(v + mu)
-    psi = [1.0]
-    for j in range(1, h):
-        v = b[j - 1] if j - 1 < len(b) else 0.0
-        v += sum(a[i] * psi[j - 1 - i] for i in range(min(j, len(a))))
-        psi.append(v)
-    se = [math.sqrt(fit["sigma2"] * sum(p * p for p in psi[: s + 1])) for s in range(h)]
-    return out, se
+    aicc = -2 * loglik + 2 * npar + 2 * npar * (npar + 1) / (len(y) - npar - 1)
+    ar, ma = _polynomials(x, order, period)
+    return {"order": order, "mu": mean, "ar": ar, "ma": ma, "sigma2": variance, "aicc": aicc}
+
+
+def needs_difference(y: np.ndarray) -> bool:
+    """Whether the KPSS test rejects a constant level at 5%."""
+    n, e = len(y), y - y.mean()
+    lags = min(int(12 * (n / 100) ** 0.25), n - 1)  # long enough for a season, whose repeats aren't a wandering level
+    spread = e @ e + 2 * sum((1 - k / (lags + 1)) * (e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    return bool(spread > 0 and (np.cumsum(e) ** 2).sum() / (n * spread) > 0.463)
+
+
+def auto_arima(y, largest: tuple[int, int, int, int] = (2, 2, 1, 1), period: int = 12) -> dict | None:
+    """The order up to ``largest`` with a low AICc, for the series or, if its level wanders, for its differences (d = 1).
+
+    The search starts from a few plain orders and moves to a neighbour, with one
+    term or one pair of terms more or less, as long as one is better.
+    """
+    y = np.asarray(y, dtype=float)
+    d = int(len(y) > 2 and needs_difference(y) and np.ptp(np.diff(y)) > 0)
+    series = np.diff(y) if d else y
+    fits: dict[tuple, dict | None] = {}
+
+    def score(order: tuple[int, ...]) -> tuple[float, int]:
+        if order not in fits:
+            fits[order] = fit_arma(series, order, period)
+        return (fits[order]["aicc"] if fits[order] else np.inf), sum(order)
+
+    starts = {(0, 0, 0, 0), *(tuple(min(a, b) for a, b in zip(o, largest)) for o in ((1, 0, 1, 0), (0, 1, 0, 1)))}
+    best = min(starts, key=score)
+    while True:
+        moves = [m for m in product((-1, 0, 1), repeat=4) if np.abs(m).sum() == 1 or m in ((1, 1, 0, 0), (-1, -1, 0, 0), (0, 0, 1, 1), (0, 0, -1, -1))]
+        near = (tuple(o + s for o, s in zip(best, m)) for m in moves)
+        better = min((o for o in near if all(0 <= a <= b for a, b in zip(o, largest))), key=score, default=best)
+        if score(better) >= score(best):
+            return fits[best] and {**fits[best], "d": d}
+        best = better
+
+
+def arma_forecast(y, fit: dict, h: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best linear forecasts and their standard errors for steps 1..h."""
+    y = np.asarray(y, dtype=float)
+    z = np.diff(y) if fit.get("d") else y
+    n = len(z)
+    gamma = _autocovariances(fit["ar"], fit["ma"], n + h)
+    at = np.arange(n + h)
+    every = gamma[np.abs(at[:, None] - at)]
+    weights = np.linalg.solve(every[:n, :n], every[:n, n:]).T
+    ahead = fit["mu"] + weights @ (z - fit["mu"])
+    errors = fit["sigma2"] * (every[n:, n:] - weights @ every[:n, n:])
+    if fit.get("d"):  # levels add up the forecast differences, and so do their errors
+        adds = np.tri(h)
+        ahead, errors = y[-1] + np.cumsum(ahead), adds @ errors @ adds.T
+    return ahead, np.sqrt(np.maximum(np.diag(errors), 0))

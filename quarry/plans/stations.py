@@ -22,6 +22,7 @@ from quarry.operators import ranges as R
 from quarry.operators import series as S
 from quarry.plans.trips import CLEAN_TRIPS_SQL as _CLEAN
 from quarry.plans.trips import load_clean_trips
+from quarry.sources.workspace import store
 
 KEY = ["strt_statn"]
 HORIZON = 12
@@ -323,7 +324,10 @@ FROM g
 
 # ----------------------------------------------------------------------------- exponential smoothing and ARIMA
 
-ARIMA_ORDERS = [(p, q, sp, sq) for p in range(3) for q in range(3) for sp in range(2) for sq in range(2)]
+
+def spread(series: DataFrame) -> DataFrame:
+    """The series, stored and dealt to as many tasks as the session shuffles to: fits take time, however few the rows."""
+    return store(series, "series").repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
 
 
 def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +337,7 @@ def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from quarry.operators.smoothing import holt_winters
 
-    s = monthly_series(spark, data_dir)
+    s = spread(monthly_series(spark, data_dir))
     cols = ["strt_statn", "step", "month", "forecast", "alpha", "beta", "gamma", "sse"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -355,23 +359,23 @@ def station_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station, the seasonal ARMA order with the lowest AICc and its 12-month forecast with intervals.
+    """Per station, the seasonal ARIMA order with the lowest AICc and its 12-month forecast with intervals.
 
-    The search is stationary (no differencing) over p, q <= 2 and one
-    seasonal AR and MA lag, with a mean, fitted by Hannan-Rissanen regressions.
+    Series whose level wanders are differenced once (d). The search goes up
+    to p = q = 2 and one seasonal autoregressive and moving-average term, fitted by
+    exact maximum likelihood. Stations without any variation give no rows.
     """
-    from quarry.operators.smoothing import arma_forecast, fit_arma
+    from quarry.operators.smoothing import arma_forecast, auto_arima
 
-    s = monthly_series(spark, data_dir)
-    cols = ["strt_statn", "step", "month", "p", "q", "sp", "sq", "aicc", "forecast", "lo80", "hi80", "lo95", "hi95"]
+    s = spread(monthly_series(spark, data_dir))
+    cols = ["strt_statn", "step", "month", "p", "d", "q", "sp", "sq", "aicc", "forecast", "lo80", "hi80", "lo95", "hi95"]
     z80, z95 = 1.2815515655446004, 1.959963984540054
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         t, season, y = _series_arrays(pdf)
-        fits = [f for f in (fit_arma(y, o) for o in ARIMA_ORDERS) if f is not None]
-        if not fits:
+        best = auto_arima(y)
+        if best is None:
             return pd.DataFrame(columns=cols)
-        best = min(fits, key=lambda f: (f["aicc"], sum(f["order"])))
         fc, se = arma_forecast(y, best, HORIZON)
         last = pd.Timestamp(pdf["month"].max())
         key = pdf["strt_statn"].iloc[0]
@@ -380,13 +384,13 @@ def station_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         for h in range(1, HORIZON + 1):
             f, e = fc[h - 1], se[h - 1]
             rows.append(
-                [key, h, (last + pd.DateOffset(months=h)).date(), p, q, sp, sq, best["aicc"], f,
+                [key, h, (last + pd.DateOffset(months=h)).date(), p, best["d"], q, sp, sq, best["aicc"], f,
                  f - z80 * e, f + z80 * e, f - z95 * e, f + z95 * e]
             )
         return pd.DataFrame(rows, columns=cols)
 
     return s.groupBy(*KEY).applyInPandas(
         run,
-        "strt_statn int, step int, month date, p int, q int, sp int, sq int, aicc double, forecast double, "
+        "strt_statn int, step int, month date, p int, d int, q int, sp int, sq int, aicc double, forecast double, "
         "lo80 double, hi80 double, lo95 double, hi95 double",
     )
