@@ -27,7 +27,8 @@ from quarry.functions import distributions as dist
 from quarry.functions import tails
 from quarry.operators import describe as D
 from quarry.operators import regression as RG
-from quarry.operators.linalg import Fit, information_criteria, unpack_upper, upper_pairs
+from quarry.operators import residuals as RS
+from quarry.operators.linalg import Fit, information_criteria
 from quarry.plans.trips import CLEAN_TRIPS_SQL, load_clean_trips
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import fresh_dir
@@ -85,10 +86,11 @@ def build_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("start_ts").isNotNull() & F.col("strt_statn").isNotNull()
     )
     counts = (
-        trips.select("strt_statn", F.to_date("start_ts").alias("obs_date"))
+        trips.groupBy("strt_statn", F.to_date("start_ts").alias("obs_date"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
         .join(stations, "strt_statn")
         .groupBy("municipal", "obs_date")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.sum("cnt").alias("cnt"))
     )
     t = weather.join(counts, ["municipal", "obs_date"], "left")
     return t.select(
@@ -321,7 +323,7 @@ def _hypothesis_rows(keys, G, n):
     idx = {t: i for i, t in enumerate(TERMS)}
     need = [idx["temp_c"], idx["feels_like_c"], idx["wind_kmh"]]
     base = {"q": 2, "df_resid": int(fit.df_resid), "f_stat": None, "p_value": None}
-    if not all(fit.kept[i] for i in need) or fit.df_resid <= 0:
+    if not all(fit.kept[i] for i in need) or fit.df_resid <= 0 or fit.rss <= 0:
         return [base]
     pos = {c: k for k, c in enumerate(fit.K)}
     L = np.zeros((2, fit.p))
@@ -540,7 +542,7 @@ def daily_demand_all_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
         "p",
         "r2",
         "adj_r2",
-        (1 - F.col("press") / F.col("tss")).alias("pred_r2"),
+        (1 - F.try_divide("press", "tss")).alias("pred_r2"),
         "aic",
         "bic",
     )
@@ -569,11 +571,12 @@ def _press(design: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _bic(G, n, chosen: list[int]) -> tuple[float, int]:
+    """BIC and number of coefficients; the BIC of a town without variation isn't a number, and no model beats another."""
     cols = [0]
     for i in chosen:
         cols += CANDIDATES[i][1]
     fit = Fit(G, n, cols, Y)
-    return information_criteria(n, fit.rss, fit.p)[1], fit.p
+    return information_criteria(n, fit.rss, fit.p)[1] if fit.rss > 0 else math.nan, fit.p
 
 
 def _stepwise_rows(keys, G, n):
@@ -583,7 +586,7 @@ def _stepwise_rows(keys, G, n):
     def names(cs):
         return "+".join(CANDIDATES[i][0] for i in cs)
 
-    out = [{"step": 0, "removed": None, "bic": bic, "terms": names(current)}]
+    out = [{"step": 0, "removed": None, "bic": _num(bic), "terms": names(current)}]
     step = 0
     while current:
         trials = [(_bic(G, n, [c for c in current if c != r])[0], pos, r) for pos, r in enumerate(current)]
@@ -619,7 +622,7 @@ def _selected_rows(keys, G, n):
     last = _stepwise_rows(keys, G, n)[-1]
     names = [name for name, _ in CANDIDATES]
     backward = [names.index(t) for t in last["terms"].split("+") if t]
-    chosen = {"forward": _forward_selection(G, n), "backward": (backward, last["bic"])}
+    chosen = {"forward": _forward_selection(G, n), "backward": (backward, math.nan if last["bic"] is None else last["bic"])}
     cols = {d: [0] + [c for i in terms for c in CANDIDATES[i][1]] for d, (terms, _) in chosen.items()}
     out = []
     for direction, rival in (("forward", "backward"), ("backward", "forward")):
@@ -726,110 +729,70 @@ def daily_demand_aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- residual diagnostics
 
 
-def _ordered_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return augment(spark, data_dir)
+REPORTED_TESTS = {t.__name__: t for t in (RS.breusch_pagan, RS.runs, RS.durbin_watson, RS.box_pierce, RS.breusch_godfrey)}
+
+
+def _kept_columns(pdf: pd.DataFrame, terms: list[int]) -> tuple[np.ndarray, Fit]:
+    """The design columns of a model that one town's days keep, and its fit."""
+    Z = pdf[[*TERMS, "_y"]].to_numpy(dtype=float)
+    fit = Fit(Z.T @ Z, float(len(Z)), terms, Y)
+    return Z[:, fit.K], fit
 
 
 def daily_demand_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breusch-Pagan, runs, Durbin-Watson, Box-Pierce and Breusch-Godfrey per town.
+    """Breusch-Pagan, runs, Durbin-Watson, Box-Pierce and Breusch-Godfrey per town, each town's days in one task."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("obs_date")
+        X, fit = _kept_columns(pdf, FULL_MODEL)
+        e = pdf["_y"].to_numpy(dtype=float) - X @ fit.b_kept
+        rows = [(pdf["municipal"].iloc[0], name, *map(_num, test(X, e))) for name, test in REPORTED_TESTS.items()]
+        return pd.DataFrame(rows, columns=["municipal", "test", "statistic", "df", "p_value"])
+
+    schema = "municipal string, test string, statistic double, df double, p_value double"
+    return demand_design(spark, data_dir).groupBy(*BY).applyInPandas(run, schema)
+
+
+CRITERIA = ["aic", "bic"]
+
+
+def _best_subset_rows(keys, G, n):
+    """The subset with the lowest AIC and the one with the lowest BIC; near ties go to fewer, then to earlier terms."""
+    scored = _all_subset_rows(keys, G, n)
+    out = []
+    for c in CRITERIA:
+        if known := [r for r in scored if r[c] is not None]:
+            least = min(r[c] for r in known)
+            tied = [r for r in known if r[c] <= least + 1e-9 * abs(least)]
+            out.append({"criterion": c, "terms": min(tied, key=lambda r: (r["k"], r["terms"]))["terms"]})
+    return out
+
 
-    One window pass per town (ordered by date) adds lagged residuals and the
-    differenced design; one aggregation collects every sum the five tests
-    need, and the statistics are solved per town from those sums.
+def daily_demand_best_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual tests of each town's best demand model by AIC and by BIC, a normality test among them.
+
+    A town for which no model has a criterion keeps its rows, without terms and statistics.
     """
-    aug = _ordered_residuals(spark, data_dir)
-    w = Window.partitionBy(*BY).orderBy("obs_date")
-    e = F.col("residual")
-    lag_e = F.lag(e, 1).over(w)
-    xs = [F.col(t) for t in TERMS]
-    cols = {"e": e, "e2": e * e, "elag": F.coalesce(lag_e, F.lit(0.0))}
-    for i, t in enumerate(TERMS):
-        prev, nxt = F.lag(F.col(t), 1).over(w), F.lead(F.col(t), 1).over(w)
-        cols[f"dx{i}"] = F.coalesce(F.col(t) - prev, F.lit(0.0))
-        cols[f"ax{i}"] = F.coalesce(F.col(t) - prev, F.lit(0.0)) + F.coalesce(F.col(t) - nxt, F.lit(0.0))
-    sign = (e > 0).cast("int")
-    cols["run_break"] = F.when(sign != F.lag(sign, 1).over(w), 1).otherwise(0)
-    cols["de2"] = F.coalesce(F.pow(e - lag_e, 2), F.lit(0.0))
-    cols["e_elag"] = F.coalesce(e * lag_e, F.lit(0.0))
-    rows = aug.select(*BY, "obs_date", *xs, *[c.alias(k) for k, c in cols.items()])
-    main_cols = TERMS + ["e", "e2", "elag"]
-    dcols = [f"dx{i}" for i in range(P_FULL)]
-    acols = [f"ax{i}" for i in range(P_FULL)]
-    def tri(names):
-        return F.array(*[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in upper_pairs(len(names))])
-
-    sums = rows.groupBy(*BY).agg(
-        F.count(F.lit(1)).alias("n"),
-        tri(main_cols).alias("g"),
-        tri(dcols).alias("gd"),
-        tri(acols).alias("ga"),
-        F.sum("run_break").alias("breaks"),
-        F.count_if(F.col("e") > 0).alias("n1"),
-        F.sum("de2").alias("de2"),
-        F.sum("e_elag").alias("e_elag"),
-        F.min_by("e", "obs_date").alias("e_first"),
-        F.max_by("e", "obs_date").alias("e_last"),
-    )
-    k = len(main_cols)
-
-    def run(pdf):
-        import pandas as pd
-
-        out = []
-        for _, r in pdf.iterrows():
-            n = float(r["n"])
-            G = unpack_upper(r["g"], k)
-            GD = unpack_upper(r["gd"], P_FULL)
-            GA = unpack_upper(r["ga"], P_FULL)
-            ie, ie2, ilag = P_FULL, P_FULL + 1, P_FULL + 2
-            fit = Fit(G, n, FULL_MODEL, ie)  # residuals on the design: used for the kept set
-            K = fit.K
-            p = len(K)
-            inv = fit.inv
-            see = G[ie, ie]
-            se = G[0, ie]
-            # Breusch-Pagan (studentized): n R^2 of e^2 on X
-            bp_fit = Fit(G, n, K, ie2)
-            tss2 = G[ie2, ie2] - G[0, ie2] ** 2 / n
-            bp = n * (1 - bp_fit.rss / tss2) if tss2 > 0 else float("nan")
-            # runs
-            n1 = float(r["n1"])
-            n2 = n - n1
-            runs = float(r["breaks"]) + 1
-            mu = 1 + 2 * n1 * n2 / n
-            var = 2 * n1 * n2 * (2 * n1 * n2 - n) / (n * n * (n - 1))
-            zr = (runs - mu) / math.sqrt(var) if var > 0 else float("nan")
-            # Durbin-Watson with the normal approximation of its exact moments given X
-            dw = float(r["de2"]) / see if see > 0 else float("nan")
-            M1 = inv @ GD[np.ix_(K, K)]
-            M2 = inv @ GA[np.ix_(K, K)]
-            tr_ma = 2 * (n - 1) - np.trace(M1)
-            tr_ma2 = (6 * n - 8) - 2 * np.trace(M2) + np.trace(M1 @ M1)
-            dfr = n - p
-            e_d = tr_ma / dfr
-            v_d = 2 * (dfr * tr_ma2 - tr_ma**2) / (dfr * dfr * (dfr + 2))
-            zdw = (dw - e_d) / math.sqrt(v_d) if v_d > 0 else float("nan")
-            # Box-Pierce at lag 1, about the mean
-            m = se / n
-            num = float(r["e_elag"]) - m * ((se - float(r["e_first"])) + (se - float(r["e_last"]))) + (n - 1) * m * m
-            den = see - n * m * m
-            r1 = num / den if den > 0 else float("nan")
-            bpq = n * r1 * r1
-            # Breusch-Godfrey order 1: n R^2 of e on X and the lagged residual
-            bg_fit = Fit(G, n, K + [ilag], ie)
-            tss_e = see - se * se / n
-            bg = n * (1 - bg_fit.rss / tss_e) if tss_e > 0 else float("nan")
-            keys = {b: r[b] for b in BY}
-            out += [
-                {**keys, "test": "breusch_pagan", "statistic": _num(bp), "df": float(p - 1), "p_value": _num(dist.chi2_sf(bp, p - 1))},
-                {**keys, "test": "runs", "statistic": _num(zr), "df": None, "p_value": _num(2 * dist.norm_sf(abs(zr))) if not math.isnan(zr) else None},
-                {**keys, "test": "durbin_watson", "statistic": _num(dw), "df": None, "p_value": _num(dist.norm_cdf(zdw)) if not math.isnan(zdw) else None},
-                {**keys, "test": "box_pierce", "statistic": _num(bpq), "df": 1.0, "p_value": _num(dist.chi2_sf(bpq, 1))},
-                {**keys, "test": "breusch_godfrey", "statistic": _num(bg), "df": 1.0, "p_value": _num(dist.chi2_sf(bg, 1))},
-            ]
-        return pd.DataFrame(out, columns=[*BY, "test", "statistic", "df", "p_value"])
-
-    return sums.groupBy(*BY).applyInPandas(run, "municipal string, test string, statistic double, df double, p_value double")
+    design = demand_design(spark, data_dir)
+    chosen = RG.solve_groups(demand_gram(design), BY, P_FULL + 1, _best_subset_rows, "municipal string, criterion string, terms string")
+    towns = read_table(spark, data_dir, "weather_daily").select("municipal").distinct()
+    models = towns.select("municipal", F.explode(F.array(*map(F.lit, CRITERIA))).alias("criterion")).join(chosen, ["municipal", "criterion"], "left")
+    tests = {**REPORTED_TESTS, "shapiro_wilk": RS.shapiro_wilk}
+    slots = dict(CANDIDATES)
+
+    def run(days: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        days, rows = days.sort_values("obs_date"), []
+        for town, criterion, terms in models[["municipal", "criterion", "terms"]].itertuples(index=False):
+            found = dict.fromkeys(tests, RS.UNDEFINED)
+            if terms is not None:
+                X, fit = _kept_columns(days, [0, *(c for t in terms.split("+") for c in slots[t])])
+                e = days["_y"].to_numpy(dtype=float) - X @ fit.b_kept
+                found = {name: test(X, e) for name, test in tests.items()}
+            rows += [(town, criterion, name, terms, _num(f[0]), _num(f[2])) for name, f in found.items()]
+        return pd.DataFrame(rows, columns=["municipal", "criterion", "test", "terms", "statistic", "p_value"])
+
+    schema = "municipal string, criterion string, test string, terms string, statistic double, p_value double"
+    return design.groupBy(*BY).cogroup(models.groupBy(*BY)).applyInPandas(run, schema)
 
 
 def _lag_correlations(values: DataFrame, value: str, max_lag: int) -> DataFrame:
@@ -846,7 +809,7 @@ def _lag_correlations(values: DataFrame, value: str, max_lag: int) -> DataFrame:
         *[F.coalesce(F.sum(f"l{k}"), F.lit(0.0)).alias(f"l{k}") for k in range(1, max_lag + 1)],
     )
     rows = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("lag"), (F.col(f"l{k}") / F.col("den")).alias("acf")) for k in range(1, max_lag + 1)])
+        F.array(*[F.struct(F.lit(k).alias("lag"), F.try_divide(f"l{k}", "den").alias("acf")) for k in range(1, max_lag + 1)])
     )
     return sums.select(*BY, "n", rows.alias("r")).select(*BY, "n", "r.lag", "r.acf")
 
@@ -854,12 +817,14 @@ def _lag_correlations(values: DataFrame, value: str, max_lag: int) -> DataFrame:
 def _portmanteau(acf: DataFrame) -> DataFrame:
     w = Window.partitionBy(*BY).orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
     n = F.col("n").cast("double")
+    square = F.col("acf") * F.col("acf")
+    reached = F.col("lag") < n  # a town with few days has no later lags
     out = acf.select(
         *BY,
         F.col("lag").cast("int"),
-        "acf",
-        (n * F.sum(F.col("acf") * F.col("acf")).over(w)).alias("box_pierce"),
-        (n * (n + 2) * F.sum(F.col("acf") * F.col("acf") / (n - F.col("lag"))).over(w)).alias("ljung_box"),
+        F.when(reached, F.col("acf")).alias("acf"),
+        F.when(reached, n * F.sum(square).over(w)).alias("box_pierce"),
+        F.when(reached, n * (n + 2) * F.sum(F.try_divide(square, n - F.col("lag"))).over(w)).alias("ljung_box"),
     )
     df = F.col("lag").cast("double")
     return out.select(
@@ -875,13 +840,13 @@ def _portmanteau(acf: DataFrame) -> DataFrame:
 
 def daily_demand_portmanteau(spark: SparkSession, data_dir: str, max_lag: int = 20) -> DataFrame:
     """Box-Pierce and Ljung-Box statistics of residuals for lags 1..max_lag."""
-    aug = _ordered_residuals(spark, data_dir)
+    aug = augment(spark, data_dir)
     return _portmanteau(_lag_correlations(aug, "residual", max_lag))
 
 
 def daily_demand_arch_test(spark: SparkSession, data_dir: str, max_lag: int = 20) -> DataFrame:
     """Ljung-Box on squared residuals for lags 1..max_lag."""
-    aug = _ordered_residuals(spark, data_dir).withColumn("e2", F.col("residual") * F.col("residual"))
+    aug = augment(spark, data_dir).withColumn("e2", F.col("residual") * F.col("residual"))
     return _portmanteau(_lag_correlations(aug, "e2", max_lag)).select(
         *BY, "lag", "ljung_box", F.col("ljung_box_p").alias("p_value")
     )
@@ -889,7 +854,7 @@ def daily_demand_arch_test(spark: SparkSession, data_dir: str, max_lag: int = 20
 
 def daily_demand_residual_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of each residual on the previous day's residual."""
-    aug = _ordered_residuals(spark, data_dir)
+    aug = augment(spark, data_dir)
     w = Window.partitionBy(*BY).orderBy("obs_date")
     pairs = aug.select(*BY, F.col("residual").alias("y"), F.lag("residual", 1).over(w).alias("x")).filter(
         F.col("x").isNotNull()
@@ -902,17 +867,17 @@ def daily_demand_residual_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
     )
-    rss = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    rss = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
     dof = (F.col("m") - 2).cast("double")
-    se = F.sqrt(rss / dof / F.col("sxx"))
+    se = F.when(dof > 0, F.sqrt(F.try_divide(rss, dof * F.col("sxx"))))
     out = s.select(*BY, "intercept", "slope", se.alias("std_error"), dof.alias("_df"))
-    t = F.col("slope") / F.col("std_error")
+    t = F.try_divide("slope", "std_error")
     return out.select(*BY, "intercept", "slope", "std_error", t.alias("t_value"), tails.t_two_sided(t, F.col("_df")).alias("p_value"))
 
 
 def daily_demand_residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jarque-Bera, Kolmogorov-Smirnov, Cramer-von Mises and Anderson-Darling on residuals."""
-    aug = _ordered_residuals(spark, data_dir)
+    aug = augment(spark, data_dir)
     moments = aug.groupBy(*BY).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("residual").alias("m"),
@@ -924,7 +889,7 @@ def daily_demand_residual_normality(spark: SparkSession, data_dir: str) -> DataF
         *BY,
         "n",
         F.row_number().over(Window.partitionBy(*BY).orderBy("residual")).alias("i"),
-        tails.normal_cdf((F.col("residual") - F.col("m")) / F.col("s")).alias("z"),
+        tails.normal_cdf(F.try_divide(F.col("residual") - F.col("m"), F.col("s"))).alias("z"),
     )
     n = F.col("n").cast("double")
     i = F.col("i").cast("double")
@@ -1114,84 +1079,34 @@ WEATHER_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
 WEATHER_BLOCK = ["temp_c", "feels_like_c", "humidity", "wind_kmh", "weathersit_2", "weathersit_3", "weathersit_4"]
 
 
-def _qs_kernel(x: np.ndarray) -> np.ndarray:
-    z = 6 * np.pi * x / 5
-    with np.errstate(divide="ignore", invalid="ignore"):
-        w = 25 / (12 * np.pi**2 * x**2) * (np.sin(z) / z - np.cos(z))
-    return np.where(x == 0, 1.0, w)
-
-
-def _long_run(S: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum over lags of weight[k] * (Gamma_k + Gamma_k'), Gamma_0 once."""
-    omega = S.T @ S
-    for k, w in enumerate(weights, start=1):
-        if w == 0 or k >= len(S):
-            continue
-        g = S[k:].T @ S[:-k]
-        omega += w * (g + g.T)
-    return omega
-
-
 def _robust_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("obs_date")
-    X = pdf[TERMS].to_numpy(dtype=float)
-    e = pdf["residual"].to_numpy(dtype=float)
-    n = len(e)
-    G = np.zeros((P_FULL + 1, P_FULL + 1))
-    Z = np.column_stack([X, pdf["cnt"].to_numpy(dtype=float)])
-    G[:, :] = Z.T @ Z
-    fit = Fit(G, float(n), FULL_MODEL, Y)
-    K = fit.K
-    Xk = X[:, K]
-    bread = fit.inv
-    S = Xk * e[:, None]
-    p = len(K)
-    # Newey-West: Bartlett weights, lag floor(4 (n/100)^(2/9))
-    L = int(math.floor(4 * (n / 100) ** (2 / 9)))
-    nw = _long_run(S, np.array([1 - k / (L + 1) for k in range(1, L + 1)]))
-    # Andrews: quadratic-spectral weights, AR(1) plug-in bandwidth, n/(n-p) adjustment
-    num = den = 0.0
-    for j in range(p):
-        s = S[:, j]
-        rho = float(s[1:] @ s[:-1] / (s[:-1] @ s[:-1])) if s[:-1] @ s[:-1] > 0 else 0.0
-        rho = max(min(rho, 0.97), -0.97)
-        sig2 = float(np.mean((s[1:] - rho * s[:-1]) ** 2))
-        num += 4 * rho**2 * sig2**2 / (1 - rho) ** 8
-        den += sig2**2 / (1 - rho) ** 4
-    alpha2 = num / den if den > 0 else 0.0
-    bw = 1.3221 * (alpha2 * n) ** 0.2 if alpha2 > 0 else 1.0
-    andrews = _long_run(S, _qs_kernel(np.arange(1, n) / bw)) * n / (n - p)
-    # Lumley-Heagerty style: unit weights up to the last lag whose residual autocorrelation exceeds 2/sqrt(n)
-    ec = e - e.mean()
-    acf = np.array([ec[k:] @ ec[:-k] / (ec @ ec) for k in range(1, min(21, n))])
-    big = np.nonzero(np.abs(acf) > 2 / math.sqrt(n))[0]
-    trunc = int(big.max() + 1) if len(big) else 0
-    weave = _long_run(S, np.ones(trunc))
-    key = pdf["municipal"].iloc[0]
+    X, fit = _kept_columns(pdf, FULL_MODEL)
+    e = pdf["_y"].to_numpy(dtype=float) - X @ fit.b_kept
+    (n, p), key = X.shape, pdf["municipal"].iloc[0]
+    block = [k for k, c in enumerate(fit.K) if TERMS[c] in WEATHER_BLOCK]
     rows = []
-    block = [K.index(TERMS.index(t)) for t in WEATHER_BLOCK if TERMS.index(t) in K]
-    for name, omega in (("newey_west", nw), ("andrews", andrews), ("lumley_heagerty", weave)):
-        V = bread @ omega @ bread
-        se = np.sqrt(np.maximum(np.diag(V), 0))
-        for i, c in enumerate(K):
-            t = fit.b_kept[i] / se[i] if se[i] > 0 else float("nan")
-            rows.append([key, name, TERMS[c], float(fit.b_kept[i]), float(se[i]), _num(t), _num(dist.t_two_sided(t, n - p))])
-        if block:
+    for covariance in (RS.newey_west, RS.andrews, RS.lumley_heagerty):
+        V = fit.inv @ covariance(X, e) @ fit.inv if n > p + 1 and fit.rss > 0 else np.full((p, p), np.nan)
+        se = np.sqrt(np.where(np.diag(V) > 0, np.diag(V), np.nan))
+        for b, s, c in zip(fit.b_kept, se, fit.K):
+            rows.append([key, covariance.__name__, TERMS[c], float(b), _num(s), _num(b / s), dist.t_two_sided(_num(b / s), n - p)])
+        wald = None
+        if block and np.isfinite(V).all() and np.linalg.matrix_rank(V[np.ix_(block, block)]) == len(block):
             b = fit.b_kept[block]
-            w = float(b @ np.linalg.solve(V[np.ix_(block, block)], b)) / len(block)
-            rows.append([key, name, "weather_block", None, None, w, _num(dist.f_sf(w, len(block), n - p))])
+            wald = float(b @ np.linalg.solve(V[np.ix_(block, block)], b)) / len(block)
+        rows.append([key, covariance.__name__, "weather_block", None, None, wald, dist.f_sf(wald, len(block), n - p)])
     return pd.DataFrame(rows, columns=["municipal", "covariance", "term", "estimate", "std_error", "statistic", "p_value"])
 
 
 def daily_demand_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient tests and a Wald test of the weather block under three autocorrelation-robust covariances.
 
-    Each town's daily residual series (one row per day, so bounded by the
-    calendar) is ordered and its lagged score cross-products summed in one
-    grouped task per town.
+    Terms that a town's days leave out have no rows; a town without trips, or with
+    too few days, keeps its terms without errors and tests. A town has one row per
+    day, so one task takes it whole.
     """
-    aug = augment(spark, data_dir).select("municipal", "obs_date", "cnt", "residual", *TERMS)
-    return aug.groupBy(*BY).applyInPandas(
+    return demand_design(spark, data_dir).groupBy(*BY).applyInPandas(
         _robust_rows,
         "municipal string, covariance string, term string, estimate double, std_error double, statistic double, p_value double",
     )
