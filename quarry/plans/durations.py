@@ -1,7 +1,7 @@
 """Profiling of the raw trip export and statistics of trip duration.
 
-Profiles reshape the table to (column, value) pairs and count values with a
-map-side combine, so the cost is one shuffle of distinct values per column.
+Profiles count the values of each column with a map-side combine, so the cost is
+one shuffle of distinct values per column.
 Duration statistics use the exact value-count machinery of
 ``quarry.operators.describe`` for every order statistic.
 """
@@ -9,6 +9,7 @@ Duration statistics use the exact value-count machinery of
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,29 +28,26 @@ from quarry.sources.tables import read_table
 NUMERIC_TYPES = {"bigint", "int", "smallint", "tinyint", "double", "float"}
 
 
-def _long_values(df: DataFrame) -> DataFrame:
-    """(column_name, text, number) rows: every value of every column, as stored."""
-    cells = []
+def column_value_counts(df: DataFrame) -> DataFrame:
+    """Per column, each distinct stored value with its row count and a missing flag.
+
+    Every column is counted by itself, from a scan of that column alone, so the
+    table is read once in all and only distinct values with counts are shuffled.
+    """
+    parts = []
     for name, dtype in df.dtypes:
         numeric = dtype in NUMERIC_TYPES
-        cells.append(
-            F.struct(
+        counted = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+        blank = F.lit(False) if numeric else F.coalesce(C.is_blank(F.col("value").cast("string")), F.lit(False))
+        parts.append(
+            counted.select(
                 F.lit(name).alias("column_name"),
-                F.col(name).cast("string").alias("text"),
-                (F.col(name).cast("double") if numeric else F.lit(None).cast("double")).alias("number"),
-                F.lit(numeric).alias("numeric"),
+                (F.col("value") if numeric else F.lit(None)).cast("double").alias("number"),
+                "cnt",
+                (F.col("value").isNull() | blank).alias("missing"),
             )
         )
-    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
-
-
-def column_value_counts(df: DataFrame) -> DataFrame:
-    """Per column, each distinct stored value with its row count and a missing flag."""
-    long = _long_values(df)
-    missing = F.col("text").isNull() | (~F.col("numeric") & C.is_blank("text"))
-    return long.groupBy("column_name", "numeric", "text", "number").agg(
-        F.count(F.lit(1)).alias("cnt")
-    ).withColumn("missing", missing)
+    return reduce(DataFrame.unionAll, parts)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
