@@ -51,13 +51,17 @@ BLOCKS = set(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"table", "ul", "ol", "dl", "select"}
 
-# Furniture of a page by element, and by words in its class, id or role.
+# Furniture of a page by element, and by a class, id or role made of such words and words for places and parts.
 FURNITURE = set("aside button dialog footer form head menu nav select svg".split())
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo recommended related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PARTS = set(
+    "area bar block bottom box button buttons column container content form global group header icon icons inner item items label left link "
+    "links list main module outer page panel post posts primary right row secondary section site slot text title top unit wrap wrapper".split()
+)
 # Wrappers have this many levels; of the elements further in, one more level says what they are.
 DEEPEST = 80
 # A block is template text when this share of a host's pages without an article, and more than one page, have it.
@@ -68,16 +72,24 @@ NAMED, OPTIONAL, REPEATED, CHILDREN = range(4)
 
 
 def symbol(tag: str, attrs: str) -> str:
-    """Element name with the words of its class, id and role; numbers in them vary from page to page."""
+    """Element name with its classes, id and role; numbers in them vary from page to page and are left out."""
     if not attrs:
         return tag
-    names = sorted({w.lower() for _, v in ATTRIBUTE.findall(attrs) for w in NAME.findall(v)})
-    return ".".join([tag, *names]) if names else tag
+    names = {"-".join(NAME.findall(n)).lower() for _, v in ATTRIBUTE.findall(attrs) for n in v.strip("\"'").split()}
+    return ".".join([tag, *sorted(names - {""})])
 
 
 def is_article(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in ("article", "main") or "articlebody" in words or "main" in words and tag == "div"
+    tag, *names = name.split(".")
+    return tag in ("article", "main") or "articlebody" in names or tag == "div" and any("main" in n.split("-") for n in names)
+
+
+def is_named_furniture(name: str) -> bool:
+    """Whether a whole class, id or role says so: cookie-notice and main-nav do, share-economy and no-sidebar don't."""
+    for words in (set(n.split("-")) for n in name.split(".")[1:]):
+        if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | PARTS:
+            return True
+    return False
 
 
 def told_by(name: str, outer: str) -> str:
@@ -85,12 +97,15 @@ def told_by(name: str, outer: str) -> str:
 
     Furniture by element holds for all within; furniture by name gives way to an article within.
     """
-    tag, *words = name.split(".")
+    tag = name.split(".")[0]
     if outer in FURNITURE:
         return outer
     if tag in FURNITURE:
         return tag
-    if not FURNITURE_NAMES.isdisjoint(words):
+    named = is_named_furniture(name)
+    if tag in ("article", "main"):
+        return outer if named and outer == "div.ad" else "article"
+    if named or tag == "header" and outer != "article":
         return "div.ad"
     return "article" if is_article(name) else outer
 
@@ -231,13 +246,17 @@ def page_wrapper(page: str) -> list:
 
 
 def is_furniture(node: list) -> bool:
-    """By element always; by name unless the article lies within, as in a body named for its sidebar."""
-    tag, *words = node[NAMED].split(".")
-    return tag in FURNITURE or not FURNITURE_NAMES.isdisjoint(words) and not holds_article(node)
+    """By element always; by name unless the article lies within. An article, main part or body is none by name."""
+    tag = node[NAMED].split(".")[0]
+    named = tag not in ("article", "main", "body") and is_named_furniture(node[NAMED])
+    return tag in FURNITURE or named and not holds_article(node)
 
 
 def holds_article(node: list) -> bool:
-    return any(not is_furniture(c) and (is_article(c[NAMED]) or holds_article(c)) for c in node[CHILDREN])
+    """Whether an article lies within; those named as comments or teasers, as in a list of them, don't count."""
+    return any(
+        not is_furniture(c) and (is_article(c[NAMED]) and not is_named_furniture(c[NAMED]) or holds_article(c)) for c in node[CHILDREN]
+    )
 
 
 def article_slots(wrapper: list) -> dict[str, list[str]]:
@@ -251,9 +270,9 @@ def article_slots(wrapper: list) -> dict[str, list[str]]:
             if name == "#":
                 if inside:
                     found["article"].append(path)
-                elif not path.endswith("header"):
+                else:
                     found["body"].append(path)
-            elif not is_furniture(child):
+            elif not is_furniture(child) and (inside or name.split(".")[0] != "header" or holds_article(child)):
                 waiting.append((child, f"{path}/{name}", inside or is_article(name)))
     return {k: sorted(set(v)) for k, v in found.items()}
 

@@ -51,6 +51,7 @@ class Packer:
             offset += n
 
     def put(self, key, start: int, ids: bytes, total: int) -> Iterator[tuple]:
+        ids = memoryview(ids)  # cutting a long document copies each piece once, not all that follows
         while ids:
             n = len(ids) // 4
             at = bisect_left(self.gaps, (n, -1)) if n < self.length else len(self.gaps)
@@ -66,7 +67,7 @@ class Packer:
                     yield from self.emit(sequence)
                     continue
             taken = min(gap, n)
-            self.pieces[sequence].append([key, start, ids[: 4 * taken], total])
+            self.pieces[sequence].append([key, start, bytes(ids[: 4 * taken]), total])
             start, ids = start + taken, ids[4 * taken :]
             if taken == gap:
                 yield from self.emit(sequence)

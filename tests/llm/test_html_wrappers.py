@@ -59,3 +59,24 @@ def test_articles_and_furniture_at_any_depth(spark):
                 want[key] = text
     pages = spark.createDataFrame(rows, "page_id string, url string, html string").repartition(3)
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
+
+
+def test_names_that_only_contain_furniture_words(spark):
+    """A class or id is read as a whole, headers are left out with all they hold, and comments stay comments."""
+    cases = [
+        ('<body><article class="post category-social"><p>Text {k}</p></article></body>', "Text {k}"),
+        ('<body><article id="share-economy"><p>Text {k}</p></article></body>', "Text {k}"),
+        ('<body><article class="alert"><p>Text {k}</p></article></body>', "Text {k}"),
+        ('<body><div class="content ad-free"><p>Text {k}</p></div></body>', "Text {k}"),
+        ('<body class="no-sidebar"><p>Text {k}</p></body>', "Text {k}"),
+        ('<body class="sidebar"><p>Text {k}</p></body>', "Text {k}"),
+        ('<body><header class="site"><div>Site title {k}</div></header><p>Text {k}</p></body>', "Text {k}"),
+        ('<body><article><header class="top"><h1>Head {k}</h1></header><p>Text</p></article></body>', "Head {k} Text"),
+        ('<body><div class="cookie-notice">C {k}</div><div id="main-nav">N {k}</div><p>Text {k}</p><div class="ad-slot-12">A {k}</div></body>', "Text {k}"),
+        ('<body><article><p>Text {k}</p></article><section id="comments"><article class="comment">R {k}</article></section></body>', "Text {k}"),
+    ]
+    for deep in ("", "<div>" * 90):
+        rows = [(10 * n + k, f"https://h{n}.example.com/{k}", page.replace("<body>", f"<body>{deep}").format(k=k)) for n, (page, _) in enumerate(cases) for k in range(4)]
+        pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)
+        got = {r.page_id: r.text for r in extract_articles(pages).collect()}
+        assert got == {10 * n + k: text.format(k=k) for n, (_, text) in enumerate(cases) for k in range(4)}
