@@ -11,6 +11,8 @@ instances count. Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,22 +37,52 @@ MENTION = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
 FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+CHUNK = 400
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def walk(items: Column, step: Callable[[Column, Column], Column], kind: str, end: Callable[[Column], Column]) -> Column:
+    """What ``step`` finds along an array, passed to ``end`` as the last place (at) and the array found.
+
+    A step takes the place so far and an item, and gives the next place (at) and
+    an array of what it adds (found). Spark copies what an aggregate has gathered
+    at every step, so long arrays are walked in chunks.
+    """
+    zero = lambda at, nested: F.struct(at.alias("at"), F.array().cast(f"array<{kind}>" if nested else kind).alias("found"))
+
+    def add(state: Column, item: Column) -> Column:
+        return let(step(state["at"], item), lambda new: F.struct(new["at"].alias("at"), F.concat(state["found"], new["found"]).alias("found")))
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        part = F.aggregate(chunk, zero(state["at"], False), add)
+        return let(part, lambda new: F.struct(new["at"].alias("at"), F.array_append(state["found"], new["found"]).alias("found")))
+
+    def chunks(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(CHUNK))
+        return F.transform(firsts, lambda first: F.slice(every, first, F.lit(CHUNK)))
+
+    whole = lambda s: end(F.struct(s["at"].alias("at"), F.flatten(s["found"]).alias("found")))
+    return F.aggregate(let(items, chunks), zero(F.lit(0), True), add_chunk, whole)
+
+
 def located(text: Column, matches: Column, form: str) -> Column:
     """Start, end, value and the text before every match of a form, in code points."""
     pieces = F.zip_with(F.split(text, form, -1), matches, lambda b, v: F.struct(b.alias("b"), v.alias("v")))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["b"])
+    def step(at: Column, piece: Column) -> Column:
+        start = at + F.length(piece["b"])
         end = start + F.length(piece["v"])
         match = F.struct(
             start.alias("start"), end.alias("end"), piece["v"].alias("value"), F.right(piece["b"], F.lit(80)).alias("before")
         )
-        more = F.struct(end.alias("at"), F.array_append(state["found"], match).alias("found"))
-        return F.when(piece["v"].isNull(), state).otherwise(more)
+        none = F.struct(at.alias("at"), F.array().cast(FOUND).alias("found"))
+        return F.when(piece["v"].isNull(), none).otherwise(F.struct(end.alias("at"), F.array(match).alias("found")))
 
-    none = F.array().cast(FOUND)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(F.size(matches) > 0, F.aggregate(pieces, start, add, lambda s: s["found"])).otherwise(none)
+    return F.when(F.size(matches) > 0, walk(pieces, step, FOUND, lambda s: s["found"])).otherwise(F.array().cast(FOUND))
 
 
 def digits(value: Column) -> Column:
@@ -169,16 +201,14 @@ def mask(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first names the kind."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.concat(state["parts"], F.array(between, F.get(names, s["kind"])))
-        fresh = F.struct(s["end"].alias("at"), parts.alias("parts"))
-        within = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["parts"].alias("parts"))
-        return F.when(s["start"] >= state["at"], fresh).otherwise(within)
+    def step(at: Column, s: Column) -> Column:
+        between = F.substring(text, at + 1, s["start"] - at)
+        fresh = F.struct(s["end"].alias("at"), F.array(between, F.get(names, s["kind"])).alias("found"))
+        within = F.struct(F.greatest(at, s["end"]).alias("at"), F.array().cast("array<string>").alias("found"))
+        return F.when(s["start"] >= at, fresh).otherwise(within)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    end = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    end = lambda s: F.concat(F.array_join(s["found"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, walk(spans, step, "array<string>", end)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -55,6 +55,17 @@ def test_fixed_forms_and_learned_identifiers(spark):
     assert {k: v for k, v in learned.items() if v} == {200: [(at, KINDS.index("id"), at + 8)]}
 
 
+def test_texts_full_of_numbers(spark):
+    """More matches than are walked at a time, in the order of the text."""
+    text = " ".join(f"{k}.0.0.{k % 300} é" for k in range(100, 2100))
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert [tuple(s) for s in find_personal_data(docs).first().base] == plain_spans(text)
+    masked = text
+    for start, kind, end in reversed(plain_spans(text)):
+        masked = f"{masked[:start]}[{KINDS[kind].upper()}]{masked[end:]}"
+    assert mask_personal_data(docs).first().text == masked
+
+
 def test_masked_texts(spark):
     docs = spark.createDataFrame([(k, t, "x") for k, t in TEXTS.items()] + [(None, "a@b.cc", "y")], "doc_id bigint, text string, spans string")
     got = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
