@@ -1,13 +1,11 @@
 """Structured Streaming jobs: clean trips, hourly station counts, neighbourhood crime counts
 and the payment fact, each restartable from its checkpoint without loss or double counting.
 
-Pattern shared by the aggregating jobs: the stream is cleaned and enriched
-with stream-static joins, aggregated by Spark's stateful ``groupBy`` (state is
-checkpointed, keyed by the output key, and bounded by keys x calendar), and
-emitted in update mode. A ``foreachBatch`` sink writes each micro-batch's
-updated rows under its batch id; a replayed batch after a restart rewrites the
-same rows under the same id. The stored table is, per key, the row of the
-latest batch id, so any number of replays gives the same final rows.
+The aggregating jobs clean and enrich the stream with stream-static joins and add
+each micro-batch's sums to a stored table. Every batch writes a new version of that
+table under its own number, from the version of the batches before it. A batch
+that is repeated after a stop starts from the same earlier version again, so it
+is never counted twice.
 
 Each job takes a ``root`` folder. Running again with the same root resumes
 from its checkpoint; by default a fresh folder under the shared checkpoint
@@ -20,7 +18,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quarry.operators import geo as G
 from quarry.plans.rentals import MONEY
@@ -60,28 +57,58 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-class _BatchWriter:
-    """foreachBatch sink: each micro-batch's updated rows under ``updates/batch_id=<id>/attempt=<uuid>``."""
+class MergedTable:
+    """A stored table of sums per key to which a stream adds its micro-batches.
 
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(out)
+    A version is the whole table after a batch, one row per key. Versions that
+    this run wrote are removed once two later ones are complete; the last but one
+    is what a repeated batch starts from.
+    """
 
-
-def _latest_per_key(spark: SparkSession, updates: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """The stored table: per key, the values emitted by the latest micro-batch."""
-    try:
-        u = spark.read.parquet(updates)
-    except AnalysisException:
-        # no micro-batch has written anything yet
-        return spark.createDataFrame([], schema)
-    latest = u.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values]
-    )
-    return latest
+    def __init__(self, spark: SparkSession, path: str, keys: str, total: str, kind: str):
+        self.spark, self.path, self.total, self.kind = spark, path, total, kind
+        self.schema = f"{keys}, {total} {kind}"
+        self.keys = [part.split()[0] for part in keys.split(", ")]
+        self.written: list[str] = []
+
+    def _files(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def versions(self) -> list[tuple[int, str]]:
+        """Number and folder of every complete version, in order."""
+        files, root = self._files(self.path)
+        found = []
+        if files.exists(root):
+            for entry in files.listStatus(root):
+                folder = f"{self.path}/{entry.getPath().getName()}"
+                success_files, success = self._files(f"{folder}/_SUCCESS")
+                if success_files.exists(success):
+                    found.append((int(entry.getPath().getName().split("-")[1]), folder))
+        return sorted(found)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all batches, or after those with a lower number."""
+        usable = [folder for number, folder in self.versions() if before is None or number < before]
+        return self.spark.read.schema(self.schema).parquet(usable[-1]) if usable else self.spark.createDataFrame([], self.schema)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the next version; the sink of a stream."""
+        folder = f"{self.path}/batch-{batch_id}-{uuid.uuid4().hex}"
+        both = self.read(before=batch_id).unionByName(batch.select(*self.keys, self.total))
+        merged = both.groupBy(*self.keys).agg(F.sum(self.total).cast(self.kind).alias(self.total))
+        merged.write.parquet(folder)
+        self.written.append(folder)
+        while len(self.written) > 2:
+            files, old = self._files(self.written.pop(0))
+            files.delete(old, True)
+
+
+def _merge_stream(rows: DataFrame, table: MergedTable, root: str) -> DataFrame:
+    """Add a stream's rows to the table until its input is used up, and return the table."""
+    _run(rows.writeStream.foreachBatch(table.add), f"{root}/checkpoint")
+    return table.read()
 
 
 def _clean_trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -114,13 +141,8 @@ def trips_stream_hourly_station_counts(
     clean = _clean_trip_stream(spark, data_dir, files_per_batch).filter(
         F.col("start_ts").isNotNull() & F.col("strt_statn").isNotNull()
     )
-    counts = clean.groupBy("strt_statn", F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("hour")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_BatchWriter(f"{root}/updates")), f"{root}/checkpoint")
-    return _latest_per_key(
-        spark, f"{root}/updates", ["strt_statn", "hour"], ["trips"], "strt_statn int, hour timestamp_ntz, trips bigint"
-    )
+    starts = clean.select("strt_statn", F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("hour"), F.lit(1).cast("long").alias("trips"))
+    return _merge_stream(starts, MergedTable(spark, f"{root}/table", "strt_statn int, hour timestamp_ntz", "trips", "bigint"), root)
 
 
 def _whole_neighborhood_cells(spark: SparkSession, data_dir: str, cell: float) -> DataFrame:
@@ -158,11 +180,8 @@ def crimes_stream_neighborhood_daily(
         & F.exists(hoods["rings"], lambda r: G.contains(r, pts["longitude"], pts["latitude"]))
     )
     placed = pts.join(hoods, cond, "left")
-    counts = placed.groupBy("full_neighborhood", "day").agg(F.count(F.lit(1)).alias("crimes"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_BatchWriter(f"{root}/updates")), f"{root}/checkpoint")
-    return _latest_per_key(
-        spark, f"{root}/updates", ["full_neighborhood", "day"], ["crimes"], "full_neighborhood string, day date, crimes bigint"
-    )
+    counted = placed.select("full_neighborhood", "day", F.lit(1).cast("long").alias("crimes"))
+    return _merge_stream(counted, MergedTable(spark, f"{root}/table", "full_neighborhood string, day date", "crimes", "bigint"), root)
 
 
 def payment_fact_upsert(
@@ -170,8 +189,8 @@ def payment_fact_upsert(
 ) -> DataFrame:
     """Keep the payment fact (pay_date, store_id) current as payment batches arrive.
 
-    Payments join rentals, renters and shops (stream-static inner joins), and a
-    stateful sum per key merges every batch into the stored totals.
+    Payments join rentals, renters and shops (stream-static inner joins), and
+    every batch is merged into the stored totals.
     """
     root = root or fresh_dir(spark, "payment_fact")
     rentals = read_table(spark, data_dir, "rentals").select("rental_id", F.col("customer_id").alias("_renter"))
@@ -179,10 +198,5 @@ def payment_fact_upsert(
     shops = read_table(spark, data_dir, "shops").select("store_id")
     pay = _source(spark, data_dir, "payments", files_per_batch).filter(F.col("rental_id").isNotNull())
     attributed = pay.join(rentals, "rental_id").join(renters, "_renter").join(shops, "store_id")
-    fact = attributed.groupBy(F.to_date("payment_date").alias("pay_date"), "store_id").agg(
-        F.sum("amount").cast(MONEY).alias("amount")
-    )
-    _run(fact.writeStream.outputMode("update").foreachBatch(_BatchWriter(f"{root}/updates")), f"{root}/checkpoint")
-    return _latest_per_key(
-        spark, f"{root}/updates", ["pay_date", "store_id"], ["amount"], "pay_date date, store_id int, amount decimal(18,2)"
-    )
+    paid = attributed.select(F.to_date("payment_date").alias("pay_date"), "store_id", F.col("amount").cast(MONEY))
+    return _merge_stream(paid, MergedTable(spark, f"{root}/table", "pay_date date, store_id int", "amount", MONEY), root)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from conftest import rows_of_spark
 from pyspark.sql import functions as F
 
@@ -46,6 +47,31 @@ def test_crime_stream_matches_batch_assignment(spark, data_dir):
     assert got == want
 
 
+@pytest.mark.parametrize(
+    "job, table", [(S.trips_stream_hourly_station_counts, "trips"), (S.crimes_stream_neighborhood_daily, "crime_reports"), (S.payment_fact_upsert, "payments")]
+)
+@pytest.mark.parametrize("stored", [False, True])
+def test_stop_within_a_batch(spark, small_dir, tmp_path, monkeypatch, job, table, stored):
+    """The stream stops in its third batch, before or after the batch is stored, and goes on where it was."""
+    for name in ("stations", "neighborhoods", "rentals", "renters", "shops"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
+    add, root = S.MergedTable.add, f"{tmp_path}/job"
+
+    def stop(self, batch, batch_id):
+        if batch_id < 2 or stored:
+            add(self, batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S.MergedTable, "add", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, str(tmp_path), root=root, files_per_batch=1)
+    got = job(spark, str(tmp_path), root=root, files_per_batch=1)
+    assert rows_of_spark(got) == rows_of_spark(job(spark, small_dir))
+
+
 def test_restart_with_more_input(spark, data_dir):
     # split the trip table into several files, stream the first part, then resume with the rest
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
