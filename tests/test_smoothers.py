@@ -50,12 +50,20 @@ def test_newey_west_matches_sandwich(spark, data_dir):
         keep = [j for j, t in enumerate(M.TERMS) if got.get((m, "newey_west", t))]
         Xk = X[:, keep]
         n = len(e)
-        L = int(math.floor(4 * (n / 100) ** (2 / 9)))
+        # Scores less their first-order vector autoregression, the automatic lag, Bartlett weights, and the autoregression undone.
         S = Xk * e[:, None]
-        omega = S.T @ S
+        A = (np.linalg.pinv(S[:-1]) @ S[1:]).T
+        U = S[1:] - S[:-1] @ A.T
+        h = U[:, 1:].sum(axis=1)
+        sigma = [h[j:] @ h[: n - 1 - j] for j in range(int(math.floor(3 * (n / 100) ** (2 / 9))) + 1)]
+        ratio = 2 * sum(j * v for j, v in enumerate(sigma)) / (2 * sum(sigma) - sigma[0])
+        L = int(math.floor(1.1447 * (ratio**2 * n) ** (1 / 3)))
+        omega = U.T @ U
         for k in range(1, L + 1):
-            g = S[k:].T @ S[:-k]
+            g = U[k:].T @ U[:-k]
             omega += (1 - k / (L + 1)) * (g + g.T)
+        back = np.linalg.inv(np.eye(len(keep)) - A)
+        omega = back @ omega @ back.T
         bread = np.linalg.inv(Xk.T @ Xk)
         se = np.sqrt(np.diag(bread @ omega @ bread))
         for pos, j in enumerate(keep):
