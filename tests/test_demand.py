@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same, duck
 from quarry.plans import demand as M
+from quarry.sources.tables import SCHEMAS, table_path
 
 TERMS = M.TERMS
 
@@ -329,3 +330,16 @@ def test_selected_models_against_every_subset(spark, data_dir):
                 rss = ((y - X @ beta) ** 2).sum()
                 se = np.sqrt(rss / (len(y) - X.shape[1]) * np.linalg.inv(X.T @ X)[-1, -1])
                 assert r.j_t == pytest.approx(beta[-1] / se, rel=1e-4)
+
+
+READ_STORED_DAYS = [
+    M.daily_demand_residual_normality,
+]
+
+
+@pytest.mark.parametrize("job", READ_STORED_DAYS)
+def test_models_start_from_stored_days(spark, tmp_path, job):
+    for name in ("trips", "stations", "weather_daily"):
+        spark.createDataFrame([tuple([None] * len(SCHEMAS[name].split(", ")))] if name == "trips" else [], SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    read = job(spark, str(tmp_path)).inputFiles()
+    assert not [f for f in read if "/trips.parquet" in f]
