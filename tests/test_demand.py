@@ -335,6 +335,7 @@ def test_selected_models_against_every_subset(spark, data_dir):
 READ_STORED_DAYS = [
     M.daily_demand_residual_normality,
     M.daily_demand_fit_summary,
+    M.daily_demand_residual_ar1,
 ]
 
 
