@@ -337,6 +337,7 @@ READ_STORED_DAYS = [
     M.daily_demand_fit_summary,
     M.daily_demand_residual_ar1,
     M.daily_demand_all_subsets,
+    M.daily_demand_portmanteau,
 ]
 
 
