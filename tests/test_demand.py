@@ -338,6 +338,7 @@ READ_STORED_DAYS = [
     M.daily_demand_residual_ar1,
     M.daily_demand_all_subsets,
     M.daily_demand_portmanteau,
+    M.daily_demand_best_model_tests,
 ]
 
 
