@@ -339,6 +339,7 @@ READ_STORED_DAYS = [
     M.daily_demand_all_subsets,
     M.daily_demand_portmanteau,
     M.daily_demand_best_model_tests,
+    M.daily_demand_arch_test,
 ]
 
 
