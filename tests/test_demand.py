@@ -341,6 +341,7 @@ READ_STORED_DAYS = [
     M.daily_demand_best_model_tests,
     M.daily_demand_arch_test,
     M.daily_demand_augment,
+    M.daily_demand_j_test,
 ]
 
 
