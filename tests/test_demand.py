@@ -342,6 +342,7 @@ READ_STORED_DAYS = [
     M.daily_demand_arch_test,
     M.daily_demand_augment,
     M.daily_demand_j_test,
+    M.daily_demand_ols,
 ]
 
 
