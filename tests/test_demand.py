@@ -344,6 +344,7 @@ READ_STORED_DAYS = [
     M.daily_demand_j_test,
     M.daily_demand_ols,
     M.daily_demand_robust_inference,
+    M.daily_demand_stepwise_bic,
 ]
 
 
