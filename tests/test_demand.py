@@ -345,6 +345,7 @@ READ_STORED_DAYS = [
     M.daily_demand_ols,
     M.daily_demand_robust_inference,
     M.daily_demand_stepwise_bic,
+    M.daily_demand_structural_break,
 ]
 
 
