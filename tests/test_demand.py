@@ -346,6 +346,7 @@ READ_STORED_DAYS = [
     M.daily_demand_robust_inference,
     M.daily_demand_stepwise_bic,
     M.daily_demand_structural_break,
+    M.daily_demand_linear_hypothesis,
 ]
 
 
