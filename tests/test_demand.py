@@ -348,6 +348,7 @@ READ_STORED_DAYS = [
     M.daily_demand_structural_break,
     M.daily_demand_linear_hypothesis,
     M.daily_demand_condition_number,
+    M.daily_demand_diagnostic_report,
 ]
 
 
