@@ -349,6 +349,7 @@ READ_STORED_DAYS = [
     M.daily_demand_linear_hypothesis,
     M.daily_demand_condition_number,
     M.daily_demand_diagnostic_report,
+    M.daily_demand_aliased_terms,
 ]
 
 
