@@ -359,3 +359,11 @@ def test_models_start_from_stored_days(spark, tmp_path, job):
         spark.createDataFrame([tuple([None] * len(SCHEMAS[name].split(", ")))] if name == "trips" else [], SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
     read = job(spark, str(tmp_path)).inputFiles()
     assert not [f for f in read if "/trips.parquet" in f]
+
+
+def test_fit_summary_counts_the_days_once(spark, small_dir, monkeypatch):
+    built = []
+    build = M.build_daily_demand
+    monkeypatch.setattr(M, "build_daily_demand", lambda *where: built.append(where) or build(*where))
+    assert M.daily_demand_fit_summary(spark, small_dir).count() > 0
+    assert len(built) == 1
