@@ -82,3 +82,16 @@ def test_cv_and_holdout(spark, data_dir, tmp_path):
     split = Q.subscriber_training_split(spark, data_dir)
     assert h.n_test == split.filter("split = 'test'").count()
     assert h.roc_auc >= 0.7 and 0 < h.sensitivity < 1 and 0 < h.specificity < 1
+
+
+def test_a_tree_that_errs_on_half_the_weight_ends_the_boosting():
+    class HalfPositive:
+        """One bin whose positive weight is one half but for the error of adding."""
+
+        def histograms(self, splits, waiting):
+            return {1: np.array([[1.0], [0.5 - 1e-11], [100.0]])}
+
+        def reweigh(self, tree, alpha):
+            pass
+
+    assert B.boost(HalfPositive(), [1], [False], 2, 5)[0] == [("leaf", 1.0)]
